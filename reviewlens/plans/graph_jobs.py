@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import graph as ops
+from reviewlens.operators import graph_algorithms as algorithms
+from reviewlens.operators import sketches
 from reviewlens.sources.tables import friendships, reviews
 
 
@@ -56,3 +58,43 @@ def mutual_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewer's review rows with their out- and in-degree."""
     return ops.reviewer_degrees(reviews(spark, data_dir), friendships(spark, data_dir))
+
+
+def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least user id of every user's undirected component."""
+    return algorithms.connected_components(friendships(spark, data_dir))
+
+
+def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every user over the directed friendship graph (d = 0.85)."""
+    return algorithms.pagerank(friendships(spark, data_dir))
+
+
+def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles each user belongs to in the undirected simple graph."""
+    return algorithms.triangle_counts(friendships(spark, data_dir))
+
+
+def k_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core number of every user with an edge."""
+    return algorithms.k_core(friendships(spark, data_dir))
+
+
+def hops_from_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hops from the user with most outgoing edges to every reachable user."""
+    return algorithms.hops_from_user(friendships(spark, data_dir))
+
+
+def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities found by label propagation."""
+    return algorithms.label_propagation(friendships(spark, data_dir))
+
+
+def friend_co_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses reviewed by both users of each friendship."""
+    return algorithms.friend_co_reviews(friendships(spark, data_dir), reviews(spark, data_dir))
+
+
+def approx_degree_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median out- and in-degree from a percentile sketch."""
+    return sketches.approx_degree_medians(friendships(spark, data_dir))

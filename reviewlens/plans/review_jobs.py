@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import reviews as ops
+from reviewlens.operators import sketches
 from reviewlens.sources.tables import reviews
 
 
@@ -106,3 +107,23 @@ def avg_length_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with exact repeated rows removed."""
     return ops.distinct_review_rows(reviews(spark, data_dir))
+
+
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewers estimated with HyperLogLog++."""
+    return sketches.approx_distinct_reviewers(reviews(spark, data_dir))
+
+
+def approx_reviewers_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewers per business estimated with HyperLogLog++."""
+    return sketches.approx_reviewers_per_business(reviews(spark, data_dir))
+
+
+def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of decoded review length from a percentile sketch."""
+    return sketches.approx_review_length_quantiles(reviews(spark, data_dir))
+
+
+def sample_reviews(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent Bernoulli sample of review rows."""
+    return sketches.sample_reviews(reviews(spark, data_dir), fraction, seed)
