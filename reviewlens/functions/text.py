@@ -24,12 +24,22 @@ from pyspark.sql import functions as F
 
 # The 64 letters of the standard base64 alphabet, as a regex class.
 _NOT_BASE64 = "[^A-Za-z0-9+/]"
+# A body made only of letters of either alphabet, then optional padding.
+_CLEAN_BODY = "^[A-Za-z0-9+/_-]*=*$"
 
 
 def decoded_text(body: Column | str) -> Column:
-    """Decode a base64 review body into text following the rule above."""
+    """Decode a base64 review body into text following the rule above.
+
+    Most bodies are clean base64; a match-only check lets them skip the
+    character-stripping rewrite, which is several times slower.  Both paths
+    give the same result.
+    """
     col = F.col(body) if isinstance(body, str) else body
-    letters = F.regexp_replace(F.translate(col, "-_", "+/"), _NOT_BASE64, "")
+    # translate deletes '=' (it has no replacement) and maps the url-safe letters.
+    fast = F.translate(col, "-_=", "+/")
+    slow = F.regexp_replace(F.translate(col, "-_", "+/"), _NOT_BASE64, "")
+    letters = F.when(col.rlike(_CLEAN_BODY), fast).otherwise(slow)
     raw = F.try_to_binary(letters, F.lit("base64"))
     return F.make_valid_utf8(raw.cast("string"))
 

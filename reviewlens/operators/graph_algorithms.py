@@ -13,7 +13,7 @@ user), so no task carries the hub's edges alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.graph import simple_edges, undirected_edges
@@ -62,12 +62,12 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
         updated = labels.join(offered, "user_id", "left").select(
             "user_id",
             F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
+            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed"),
         )
         updated = _checkpoint(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
+        changed = updated.agg(F.max("changed")).first()[0]
         labels = updated.select("user_id", "component")
-        if changed == 0:
+        if not changed:
             return labels
     raise RuntimeError("connected components did not converge")
 
@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_iterations: int = 1000,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all users.
@@ -189,8 +189,6 @@ def k_core(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     estimate = _checkpoint(
         sym.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("core"))
     )
-    from pyspark.sql import Window
-
     for _ in range(max_iterations):
         seen = sym.join(estimate.select(F.col("user_id").alias("dst"), F.col("core").alias("value")), "dst")
         histogram = seen.groupBy(F.col("src").alias("user_id"), "value").agg(
@@ -210,9 +208,9 @@ def k_core(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
             (F.col("h") < F.col("core")).alias("changed"),
         )
         updated = _checkpoint(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
+        changed = updated.agg(F.max("changed")).first()[0]
         estimate = updated.select("user_id", "core")
-        if changed == 0:
+        if not changed:
             return estimate.select("user_id", F.col("core").cast("int").alias("core"))
     raise RuntimeError("k-core did not converge")
 
@@ -251,15 +249,15 @@ def hops_from_user(edges: DataFrame, source: str | None = None, max_iterations:
         candidates = frontier.select("user_id").join(links, "user_id").select(
             F.col("next").alias("user_id")
         ).distinct()
-        fresh = _checkpoint(
-            candidates.join(reached, "user_id", "left_anti").select(
-                "user_id", F.lit(step).cast("int").alias("hops")
-            )
+        fresh = candidates.join(reached, "user_id", "left_anti").select(
+            "user_id", F.lit(step).cast("int").alias("hops")
         )
-        if fresh.limit(1).count() == 0:
-            return reached
-        reached = _checkpoint(reached.unionByName(fresh))
-        frontier = fresh
+        grown = _checkpoint(reached.unionByName(fresh))
+        found = grown.agg(F.max("hops")).first()[0]
+        if found != step:
+            return grown
+        reached = grown
+        frontier = grown.where(F.col("hops") == step)
     raise RuntimeError("search did not finish")
 
 
@@ -287,9 +285,9 @@ def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
             (F.coalesce("winner", "community") != F.col("community")).alias("changed"),
         )
         updated = _checkpoint(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
+        changed = updated.agg(F.max("changed")).first()[0]
         labels = updated.select("user_id", "community")
-        if changed == 0:
+        if not changed:
             break
     return labels
 

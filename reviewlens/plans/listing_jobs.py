@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import businesses as ops
 from reviewlens.operators import joins
-from reviewlens.sources.tables import businesses, reviews
+from reviewlens.sources.tables import businesses, reviews, reviews_for_text
 
 
 def explode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def review_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed business: review count, reviewers, mean length, first and last review."""
-    return joins.business_review_stats(businesses(spark, data_dir), reviews(spark, data_dir))
+    return joins.business_review_stats(businesses(spark, data_dir), reviews_for_text(spark, data_dir))
 
 
 def city_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from reviewlens.operators import catalog, graph, landing
 from reviewlens.operators import reviews as review_ops
 from reviewlens.session import work_dir
 from reviewlens.sources import files
-from reviewlens.sources.tables import businesses, friendships, raw_lines, reviews
+from reviewlens.sources.tables import businesses, friendships, raw_lines, reviews_for_text
 
 
 def _write(df: DataFrame, path: str, small: bool = False) -> None:
@@ -34,7 +34,7 @@ def review_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``correlation``.
     """
     out = output_dir or work_dir(spark, "review-report")
-    table = reviews(spark, data_dir)
+    table = reviews_for_text(spark, data_dir)
     summary_path = f"{out}/summary"
     summary = review_ops.review_summary(table)
     summary.write.mode("overwrite").parquet(summary_path)

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import reviews as ops
 from reviewlens.operators import sketches
-from reviewlens.sources.tables import reviews
+from reviewlens.sources.tables import reviews, reviews_for_text
 
 
 def decode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded text of every review body."""
-    return ops.decode_reviews(reviews(spark, data_dir))
+    return ops.decode_reviews(reviews_for_text(spark, data_dir))
 
 
 def review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded length of every review in code points."""
-    return ops.review_lengths(reviews(spark, data_dir))
+    return ops.review_lengths(reviews_for_text(spark, data_dir))
 
 
 def review_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def distinct_reviewer_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_review_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean decoded review length."""
-    return ops.avg_review_length(reviews(spark, data_dir))
+    return ops.avg_review_length(reviews_for_text(spark, data_dir))
 
 
 def reviews_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +71,17 @@ def reviews_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_length_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean decoded length per user id."""
-    return ops.avg_length_per_user(reviews(spark, data_dir))
+    return ops.avg_length_per_user(reviews_for_text(spark, data_dir))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows and mean decoded length per user."""
-    return ops.user_activity(reviews(spark, data_dir))
+    return ops.user_activity(reviews_for_text(spark, data_dir))
 
 
 def activity_length_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r between users' review counts and mean lengths."""
-    return ops.activity_length_correlation(reviews(spark, data_dir))
+    return ops.activity_length_correlation(reviews_for_text(spark, data_dir))
 
 
 def top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +96,12 @@ def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows and mean length per user and UTC year."""
-    return ops.user_year_activity(reviews(spark, data_dir))
+    return ops.user_year_activity(reviews_for_text(spark, data_dir))
 
 
 def avg_length_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows and mean length per UTC year."""
-    return ops.avg_length_per_year(reviews(spark, data_dir))
+    return ops.avg_length_per_year(reviews_for_text(spark, data_dir))
 
 
 def distinct_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def approx_reviewers_per_business(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of decoded review length from a percentile sketch."""
-    return sketches.approx_review_length_quantiles(reviews(spark, data_dir))
+    return sketches.approx_review_length_quantiles(reviews_for_text(spark, data_dir))
 
 
 def sample_reviews(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
