@@ -17,7 +17,7 @@ from reviewlens.operators import catalog, graph, landing
 from reviewlens.operators import reviews as review_ops
 from reviewlens.session import work_dir
 from reviewlens.sources import files
-from reviewlens.sources.tables import businesses, friendships, raw_lines, reviews_for_text
+from reviewlens.sources.tables import businesses, friendships, raw_lines, reviews, reviews_for_text
 
 
 def _write(df: DataFrame, path: str, small: bool = False) -> None:
