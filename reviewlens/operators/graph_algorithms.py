@@ -13,6 +13,7 @@ user), so no task carries the hub's edges alone.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,16 @@ from reviewlens.session import shared_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the files.
+
+    The rows are persisted while they are written, so the checkpoint write
+    reads them from the cache instead of computing the round a second time.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:

@@ -292,15 +292,14 @@ def load_landing_batch(spark: SparkSession, raw: DataFrame, output_dir: str) ->
     The batch is parsed once into a staging table under ``output_dir``; the
     typed ``businesses``, ``reviews`` and ``friendships`` tables and the
     ``quarantine`` table are then appended from it, and the counts are read
-    from it.  Re-running on the same batch appends again, so callers load a
-    batch once (the streaming loader tracks this per file).
+    from it.  The staging folder must not exist yet, so a batch is loaded
+    once per output folder (the streaming loader tracks files itself).
     """
     staging = f"{output_dir}/_staging"
     classified = classify_lines(raw).where(F.col("dataset_name").isin(*LAYOUTS))
     (
         classified.select("dataset_name", "file_name", "line_no", "line", "is_data", "fields", "reason")
-        .write.mode("overwrite")
-        .partitionBy("dataset_name")
+        .write.partitionBy("dataset_name")
         .parquet(staging)
     )
     staged = spark.read.parquet(staging)

@@ -40,9 +40,12 @@ def saved_result_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the listings as CSV part files with headers and read them back."""
+    """Write the listings as CSV part files with headers, replacing the folder, and read them back.
+
+    Without ``output_dir`` the folder is a fresh one under the shared folder.
+    """
     path = output_dir or work_dir(spark, "listings-csv")
-    files.write_csv(businesses(spark, data_dir), path)
+    files.write_csv(businesses(spark, data_dir), path, mode="overwrite")
     return files.read_csv(spark, path, BUSINESS_SCHEMA)
 
 
@@ -53,7 +56,7 @@ def write_delimited(
     sep: str = "\t",
     quote: str | None = '"',
 ) -> DataFrame:
-    """Write the reviews with a chosen separator, quoting every field, and read them back."""
+    """Write the reviews with a chosen separator, quoting every field, replacing the folder, and read them back."""
     path = output_dir or work_dir(spark, "reviews-delimited")
-    files.write_delimited(reviews(spark, data_dir), path, sep=sep, quote=quote)
+    files.write_delimited(reviews(spark, data_dir), path, sep=sep, quote=quote, mode="overwrite")
     return files.read_delimited(spark, path, REVIEW_SCHEMA, sep=sep, quote=quote)

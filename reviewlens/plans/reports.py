@@ -24,6 +24,15 @@ def _write(df: DataFrame, path: str, small: bool = False) -> None:
     files.write_csv(df.coalesce(1) if small else df, path)
 
 
+def _output(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """The caller's output folder, or a fresh one under the shared folder.
+
+    Reports never replace existing content: writing into a folder that
+    already holds a report fails instead.
+    """
+    return output_dir or work_dir(spark, purpose)
+
+
 def review_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct reviewers, mean length, rankings, yearly volume, first/last, correlation.
 
@@ -33,11 +42,11 @@ def review_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``top_businesses``, ``reviews_per_year``, ``first_last_review`` and
     ``correlation``.
     """
-    out = output_dir or work_dir(spark, "review-report")
+    out = _output(spark, output_dir, "review-report")
     table = reviews_for_text(spark, data_dir)
     summary_path = f"{out}/summary"
     summary = review_ops.review_summary(table)
-    summary.write.mode("overwrite").parquet(summary_path)
+    summary.write.parquet(summary_path)
     saved = spark.read.parquet(summary_path)
     _write(saved.select("user_count"), f"{out}/user_count", small=True)
     _write(saved.select("avg_length"), f"{out}/avg_length", small=True)
@@ -54,11 +63,11 @@ def business_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``avg_stars_by_city``, ``top_categories`` and ``postal_centroids``;
     returns the per-city ratings.
     """
-    out = output_dir or work_dir(spark, "business-report")
+    out = _output(spark, output_dir, "business-report")
     table = businesses(spark, data_dir)
     city_path = f"{out}/avg_stars_by_city"
     city = listing_ops.avg_stars_by_city(table)
-    city.write.mode("overwrite").parquet(f"{out}/_avg_stars_by_city")
+    city.write.parquet(f"{out}/_avg_stars_by_city")
     saved = spark.read.parquet(f"{out}/_avg_stars_by_city")
     _write(saved, city_path)
     _write(listing_ops.top_categories(table, 10), f"{out}/top_categories", small=True)
@@ -72,7 +81,7 @@ def graph_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes ``top_out_degree``, ``top_in_degree`` and ``degree_summary``
     (header ``operation,value``); returns the four statistics.
     """
-    out = output_dir or work_dir(spark, "graph-report")
+    out = _output(spark, output_dir, "graph-report")
     edges = friendships(spark, data_dir)
     _write(graph.top_out_degree(edges, 10), f"{out}/top_out_degree", small=True)
     _write(graph.top_in_degree(edges, 10), f"{out}/top_in_degree", small=True)
@@ -89,7 +98,7 @@ def sql_session_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     the most review rows (``reviewed``, ties by id) to ``top_reviewers``.
     Returns the join read back from the view.
     """
-    out = output_dir or work_dir(spark, "sql-session-report")
+    out = _output(spark, output_dir, "sql-session-report")
     catalog.register_views(spark, businesses(spark, data_dir), reviews(spark, data_dir))
     joined = spark.sql(catalog.BUSINESS_REVIEW_JOIN_SQL)
     saved = catalog.saved_result_view(spark, joined, "temporary_table")
@@ -103,7 +112,7 @@ def sql_session_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def row_count_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Data lines per landing data set, written with header ``dataset_name,row_count``."""
-    out = output_dir or work_dir(spark, "row-count-report")
+    out = _output(spark, output_dir, "row-count-report")
     path = f"{out}/row_counts"
     _write(landing.row_count_report(raw_lines(spark, data_dir)), path, small=True)
     return files.read_csv(spark, path, "dataset_name string, row_count long")

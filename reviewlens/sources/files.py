@@ -56,10 +56,14 @@ def _reader_options(sep: str, quote: str, null_value: str | None) -> dict[str, s
     return options
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Overwrite ``path`` with comma-separated part files of ``df``."""
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
+    """Write ``df`` to the folder ``path`` as comma-separated part files.
+
+    ``mode="overwrite"`` replaces earlier content of the folder; the default
+    refuses to touch a folder that already exists.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .options(**_writer_options(",", QUOTE, False))
         .option("header", "true" if header else "false")
         .csv(path)
@@ -82,14 +86,16 @@ def write_delimited(
     sep: str = "\t",
     quote: str | None = QUOTE,
     header: bool = True,
+    mode: str = "errorifexists",
 ) -> None:
-    """Overwrite ``path`` with ``sep``-separated part files.
+    """Write ``df`` to the folder ``path`` as ``sep``-separated part files.
 
     When ``quote`` is given every field is enclosed in it and inner quotes
     are doubled; otherwise only fields that need it are quoted with ``"``.
+    ``mode`` is as for ``write_csv``.
     """
     options = _writer_options(effective_separator(sep), quote or QUOTE, quote is not None)
-    df.write.mode("overwrite").options(**options).option(
+    df.write.mode(mode).options(**options).option(
         "header", "true" if header else "false"
     ).csv(path)
 
