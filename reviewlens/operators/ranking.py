@@ -23,11 +23,12 @@ def top_k(
     Spark plans ``orderBy(...).limit(k)`` as a per-partition top-k followed by
     a merge of at most ``k`` rows per partition, so no full sort happens.  The
     rank is numbered over those ``k`` rows only.  ``k=None`` ranks everything
-    with a distributed sort.
+    with a range-partitioned sort numbered by ``zipWithIndex``, so no single
+    task holds all rows.
     """
     if k is None:
-        ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-        return ranked.select(rank_col, *[c for c in df.columns])
+        numbered = df.orderBy(*order).rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, *pair[0]))
+        return numbered.toDF([rank_col, *df.columns]).withColumn(rank_col, F.col(rank_col).cast("int"))
     head = df.orderBy(*order).limit(k)
     ranked = head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     return ranked.select(rank_col, *df.columns)

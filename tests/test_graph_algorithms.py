@@ -164,3 +164,16 @@ def test_sample_is_reproducible_subset(spark, table_dir):
     assert all(stored[k] >= v for k, v in taken.items())
     n = sum(stored.values())
     assert abs(len(first) - 0.3 * n) <= 4 * (n * 0.3 * 0.7) ** 0.5
+
+
+def test_length_quantiles_within_rank_error(spark, table_dir):
+    from tests import brute
+
+    reviews = load(table_dir, "reviews")
+    lengths = sorted(n for n in (brute.length(r["review_text"]) for r in reviews) if n is not None)
+    n = len(lengths)
+    got = rows_of(review_jobs.approx_review_length_quantiles(spark, table_dir))
+    assert [q for q, _ in got] == [0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
+    for q, estimate in got:
+        ranks = [i + 1 for i, v in enumerate(lengths) if v == estimate]
+        assert ranks and min(abs(r - q * n) for r in ranks) <= 0.001 * n + 1
