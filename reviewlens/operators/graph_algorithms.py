@@ -13,8 +13,10 @@ user), so no task carries the hub's edges alone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.graph import simple_edges, undirected_edges
@@ -24,8 +26,9 @@ from reviewlens.session import shared_dir
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the files.
 
-    The rows are persisted while they are written, so the checkpoint write
-    reads them from the cache instead of computing the round a second time.
+    An eager checkpoint runs the plan once to materialize it and again to
+    write it; persisting first lets the write read the rows from the cache
+    instead of computing the round a second time.
     """
     shared_dir(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -34,6 +37,18 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return written
 
 
+def _checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and return aggregate ``metrics`` gathered while writing it.
+
+    The metrics are collected by the same Spark job that writes the
+    checkpoint, so a round of an iterative algorithm costs one job.
+    """
+    observation = Observation(f"round-{uuid.uuid4().hex}")
+    observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+    written = _checkpoint(observed)
+    return written, observation.get
+
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     """Both directions of every undirected simple edge, as (src, dst)."""
     und = undirected_edges(edges)
@@ -73,10 +88,9 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
             F.least("component", F.coalesce("offer", "component")).alias("component"),
             F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed"),
         )
-        updated = _checkpoint(updated)
-        changed = updated.agg(F.max("changed")).first()[0]
+        updated, stats = _checkpoint_observed(updated, changed=F.max("changed"))
         labels = updated.select("user_id", "component")
-        if not changed:
+        if not stats["changed"]:
             return labels
     raise RuntimeError("connected components did not converge")
 
@@ -130,11 +144,11 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("previous"),
         )
-        updated = _checkpoint(updated)
-        stats = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("change"),
-            F.sum(F.when(F.col("out_links") == 0, F.col("rank"))).alias("dangling"),
-        ).first()
+        updated, stats = _checkpoint_observed(
+            updated,
+            change=F.sum(F.abs(F.col("rank") - F.col("previous"))),
+            dangling=F.sum(F.when(F.col("out_links") == 0, F.col("rank"))),
+        )
         ranks = updated.select("user_id", "out_links", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["change"] <= threshold:
@@ -216,10 +230,9 @@ def k_core(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
             F.least("core", "h").alias("core"),
             (F.col("h") < F.col("core")).alias("changed"),
         )
-        updated = _checkpoint(updated)
-        changed = updated.agg(F.max("changed")).first()[0]
+        updated, stats = _checkpoint_observed(updated, changed=F.max("changed"))
         estimate = updated.select("user_id", "core")
-        if not changed:
+        if not stats["changed"]:
             return estimate.select("user_id", F.col("core").cast("int").alias("core"))
     raise RuntimeError("k-core did not converge")
 
@@ -261,9 +274,8 @@ def hops_from_user(edges: DataFrame, source: str | None = None, max_iterations:
         fresh = candidates.join(reached, "user_id", "left_anti").select(
             "user_id", F.lit(step).cast("int").alias("hops")
         )
-        grown = _checkpoint(reached.unionByName(fresh))
-        found = grown.agg(F.max("hops")).first()[0]
-        if found != step:
+        grown, stats = _checkpoint_observed(reached.unionByName(fresh), deepest=F.max("hops"))
+        if stats["deepest"] != step:
             return grown
         reached = grown
         frontier = grown.where(F.col("hops") == step)
@@ -293,10 +305,9 @@ def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
             F.coalesce("winner", "community").alias("community"),
             (F.coalesce("winner", "community") != F.col("community")).alias("changed"),
         )
-        updated = _checkpoint(updated)
-        changed = updated.agg(F.max("changed")).first()[0]
+        updated, stats = _checkpoint_observed(updated, changed=F.max("changed"))
         labels = updated.select("user_id", "community")
-        if not changed:
+        if not stats["changed"]:
             break
     return labels
 
