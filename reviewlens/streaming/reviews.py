@@ -172,39 +172,31 @@ def read_finalized_windows(spark: SparkSession, sink: str) -> DataFrame:
 
 # Deduplicating ingest ------------------------------------------------------------
 
-def _row_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("row_key", F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in REVIEW_COLUMNS],
-                                                 *[F.col(c).isNull() for c in REVIEW_COLUMNS]))
+def row_key(columns=REVIEW_COLUMNS):
+    """SHA-256 of an unambiguous encoding of all columns, nulls included.
 
-
-def ingest_batches(spark: SparkSession, target: str):
-    """A ``foreachBatch`` function appending only rows not yet in ``target``.
-
-    Rows are compared on all five columns with nulls equal to nulls; a hash
-    of the row is the equi-join key and the full comparison settles hash
-    collisions.  The anti-join against rows already stored also makes a
-    replayed batch add nothing.
+    Each value is written as ``N`` for null or ``V<length>:<text>``, so
+    different rows always encode differently; equal rows hash equally.
     """
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = _row_key(batch.select(*REVIEW_COLUMNS).distinct())
-        try:
-            stored = spark.read.parquet(target)
-        except Exception:
-            stored = None
-        if stored is not None:
-            cond = [fresh["row_key"] == stored["row_key"]] + [
-                fresh[c].eqNullSafe(stored[c]) for c in REVIEW_COLUMNS
-            ]
-            fresh = fresh.join(stored, cond, "left_anti")
-        fresh.write.mode("append").parquet(target)
-
-    return append_new
+    parts = [
+        F.when(F.col(c).isNull(), F.lit("N")).otherwise(
+            F.concat(F.lit("V"), F.length(c).cast("string"), F.lit(":"), F.col(c))
+        )
+        for c in columns
+    ]
+    return F.sha2(F.concat(*parts), 256)
 
 
 def run_incremental_ingest(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append new distinct review rows to ``target`` until caught up."""
-    writer = stream.writeStream.foreachBatch(ingest_batches(stream.sparkSession, target))
+    """Append review rows not seen before to ``target`` until caught up.
+
+    Deduplication state holds one 32-byte key per distinct row (never the
+    row itself), so each micro-batch costs work in proportion to the batch,
+    not to the table already stored.  Each batch is written under its batch
+    id; a batch replayed after a failure replaces its own output.
+    """
+    fresh = stream.select(*REVIEW_COLUMNS).withColumn("row_key", row_key()).dropDuplicates(["row_key"])
+    writer = fresh.drop("row_key").writeStream.outputMode("append").foreachBatch(versioned_batches(target))
     run_until_caught_up(writer, checkpoint)
 
 
