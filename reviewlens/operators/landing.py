@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.concurrency import run_all
 from reviewlens.functions.landing import field_at, is_decimal_text, is_int32_text, split_fields
 from reviewlens.sources.tables import BUSINESS_SCHEMA, FRIENDSHIP_SCHEMA, REVIEW_SCHEMA
 
@@ -310,15 +311,14 @@ def load_landing_batch(spark: SparkSession, raw: DataFrame, output_dir: str) ->
 def append_loaded(staged: DataFrame, output_dir: str) -> None:
     """Append classified lines to the typed tables and the quarantine."""
     loaded = staged.where(F.col("is_data") & F.col("reason").isNull())
-    targets = (
-        ("businesses", "businesses", typed_businesses()),
-        ("reviews", "reviews", typed_reviews()),
-        ("friendship_graph", "friendships", typed_edges()),
-    )
-    for dataset, table, columns in targets:
-        loaded.where(F.col("dataset_name") == dataset).select(*columns).write.mode(
-            "append"
-        ).parquet(f"{output_dir}/{table}")
-    staged.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    ).write.mode("append").parquet(f"{output_dir}/quarantine")
+    outputs = [
+        (loaded.where(F.col("dataset_name") == "businesses").select(*typed_businesses()), "businesses"),
+        (loaded.where(F.col("dataset_name") == "reviews").select(*typed_reviews()), "reviews"),
+        (loaded.where(F.col("dataset_name") == "friendship_graph").select(*typed_edges()), "friendships"),
+        (staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"), "quarantine"),
+    ]
+    # The four appends are independent Spark jobs; they run side by side.
+    run_all([
+        (lambda df=df, table=table: df.write.mode("append").parquet(f"{output_dir}/{table}"))
+        for df, table in outputs
+    ])

@@ -1,7 +1,8 @@
 """Report jobs: run a whole analysis, write each answer, return the headline.
 
 Each report is a folder of CSV part files with a header under the job's
-output folder.  Ranked and single-row reports are written as one part (they
+output folder.  Answers that do not depend on each other are written by
+concurrent Spark jobs.  Ranked and single-row reports are written as one part (they
 hold at most ``k`` rows); reports that grow with the data stay partitioned.
 The returned DataFrame reads the headline report back, so it does not run
 the analysis a second time.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import businesses as listing_ops
 from reviewlens.operators import catalog, graph, landing
 from reviewlens.operators import reviews as review_ops
+from reviewlens.concurrency import run_all
 from reviewlens.session import work_dir
 from reviewlens.sources import files
 from reviewlens.sources.tables import businesses, friendships, raw_lines, reviews, reviews_for_text
@@ -46,14 +48,18 @@ def review_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     table = reviews_for_text(spark, data_dir)
     summary_path = f"{out}/summary"
     summary = review_ops.review_summary(table)
-    summary.write.parquet(summary_path)
+    run_all([
+        lambda: summary.write.parquet(summary_path),
+        lambda: _write(review_ops.top_businesses(table, 10), f"{out}/top_businesses", small=True),
+        lambda: _write(review_ops.reviews_per_year(table), f"{out}/reviews_per_year", small=True),
+    ])
     saved = spark.read.parquet(summary_path)
-    _write(saved.select("user_count"), f"{out}/user_count", small=True)
-    _write(saved.select("avg_length"), f"{out}/avg_length", small=True)
-    _write(saved.select("first_review", "last_review"), f"{out}/first_last_review", small=True)
-    _write(saved.select("pearson_r"), f"{out}/correlation", small=True)
-    _write(review_ops.top_businesses(table, 10), f"{out}/top_businesses", small=True)
-    _write(review_ops.reviews_per_year(table), f"{out}/reviews_per_year", small=True)
+    run_all([
+        lambda: _write(saved.select("user_count"), f"{out}/user_count", small=True),
+        lambda: _write(saved.select("avg_length"), f"{out}/avg_length", small=True),
+        lambda: _write(saved.select("first_review", "last_review"), f"{out}/first_last_review", small=True),
+        lambda: _write(saved.select("pearson_r"), f"{out}/correlation", small=True),
+    ])
     return saved
 
 
@@ -67,11 +73,13 @@ def business_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = businesses(spark, data_dir)
     city_path = f"{out}/avg_stars_by_city"
     city = listing_ops.avg_stars_by_city(table)
-    city.write.parquet(f"{out}/_avg_stars_by_city")
+    run_all([
+        lambda: city.write.parquet(f"{out}/_avg_stars_by_city"),
+        lambda: _write(listing_ops.top_categories(table, 10), f"{out}/top_categories", small=True),
+        lambda: _write(listing_ops.postal_centroids(table), f"{out}/postal_centroids"),
+    ])
     saved = spark.read.parquet(f"{out}/_avg_stars_by_city")
     _write(saved, city_path)
-    _write(listing_ops.top_categories(table, 10), f"{out}/top_categories", small=True)
-    _write(listing_ops.postal_centroids(table), f"{out}/postal_centroids")
     return saved
 
 
@@ -83,10 +91,12 @@ def graph_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     out = _output(spark, output_dir, "graph-report")
     edges = friendships(spark, data_dir)
-    _write(graph.top_out_degree(edges, 10), f"{out}/top_out_degree", small=True)
-    _write(graph.top_in_degree(edges, 10), f"{out}/top_in_degree", small=True)
     stats_path = f"{out}/degree_summary"
-    _write(graph.degree_summary(edges), stats_path, small=True)
+    run_all([
+        lambda: _write(graph.top_out_degree(edges, 10), f"{out}/top_out_degree", small=True),
+        lambda: _write(graph.top_in_degree(edges, 10), f"{out}/top_in_degree", small=True),
+        lambda: _write(graph.degree_summary(edges), stats_path, small=True),
+    ])
     return files.read_csv(spark, stats_path, "operation string, value double")
 
 
