@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import reviews as ops
-from reviewlens.operators import sketches
+from reviewlens.operators import similarity, sketches
 from reviewlens.sources.tables import reviews, reviews_for_text
 
 
@@ -127,3 +127,8 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def sample_reviews(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible one-percent Bernoulli sample of review rows."""
     return sketches.sample_reviews(reviews(spark, data_dir), fraction, seed)
+
+
+def similar_reviewers(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Reviewer pairs whose reviewed businesses have Jaccard similarity >= 0.8."""
+    return similarity.similar_reviewers(reviews(spark, data_dir), threshold)
