@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import graph as ops
 from reviewlens.operators import graph_algorithms as algorithms
-from reviewlens.operators import sketches
+from reviewlens.operators import recommendations, sketches
 from reviewlens.sources.tables import friendships, reviews
 
 
@@ -98,3 +98,8 @@ def friend_co_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_degree_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median out- and in-degree from a percentile sketch."""
     return sketches.approx_degree_medians(friendships(spark, data_dir))
+
+
+def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best friend suggestions per user by shared friends."""
+    return recommendations.friend_recommendations(friendships(spark, data_dir), 5)
