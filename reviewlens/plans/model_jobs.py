@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import models
-from reviewlens.sources.tables import businesses, reviews, reviews_for_text
+from reviewlens.sources.tables import businesses, reviews_for_text
 
 
 def star_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
