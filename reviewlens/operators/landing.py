@@ -169,7 +169,7 @@ def header_columns(raw: DataFrame, dataset: str) -> list[str]:
     """Column names from the header of the data set's first file.
 
     The header is split by the same rule as data lines and only that one
-    row reaches the driver, whatever the size of the batch.
+    row reaches the Spark driver, whatever the size of the batch.
     """
     separator = LAYOUTS[dataset][0]
     text = F.regexp_replace(F.regexp_replace("line", "\r\\z", ""), f"^{BYTE_ORDER_MARK}", "")

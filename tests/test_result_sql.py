@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from reviewlens.plans import catalog_jobs, graph_jobs, listing_jobs, review_jobs
-from reviewlens.plans import reference_sql as sql
+from reviewlens.plans import result_sql as sql
 
 from tests.helpers import assert_same_rows, rows_of
 
