@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from reviewlens.operators.landing import LAYOUTS, classify_lines, landing_counts, typed_businesses, typed_edges, typed_reviews
@@ -60,10 +61,10 @@ def load_batches(spark: SparkSession, output_dir: str):
     return load
 
 
-def run_landing_load(stream: DataFrame, output_dir: str, checkpoint: str) -> None:
-    """Load every landing file available now, then stop."""
+def run_landing_load(stream: DataFrame, output_dir: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Load every landing file available now and stop, or keep loading ``every`` interval."""
     writer = stream.writeStream.foreachBatch(load_batches(stream.sparkSession, output_dir))
-    run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, every)
 
 
 def read_landing_counts(spark: SparkSession, output_dir: str) -> DataFrame:

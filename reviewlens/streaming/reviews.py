@@ -1,13 +1,15 @@
 """Streaming review counts, windows and the deduplicating review ingest.
 
-Each ``start_*`` function builds the streaming query and returns its writer
-with the sink attached; ``run_*`` runs it until the available input is
-consumed; ``read_*`` returns the current result from the sink.
+Each ``run_*`` function builds a streaming query with its sink and runs it:
+until the available input is consumed, or with ``every="1 minute"`` (any
+processing-time interval) until stopped.  ``read_*`` returns the current
+result from the sink.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from reviewlens.functions import epoch_seconds, iso_utc, utc_timestamp, utc_year
@@ -33,73 +35,73 @@ def edge_stream(spark: SparkSession, folder: str, file_glob: str | None = "frien
     return table_stream(spark, folder, FRIENDSHIP_SCHEMA, file_glob, max_files_per_trigger)
 
 
-def _update_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def _update_counts(stream: DataFrame, sink: str, checkpoint: str, every: str | None) -> StreamingQuery | None:
     writer = stream.writeStream.outputMode("update").foreachBatch(versioned_batches(sink))
-    run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, every)
 
 
-def _complete(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def _complete(stream: DataFrame, sink: str, checkpoint: str, every: str | None) -> StreamingQuery | None:
     writer = stream.writeStream.outputMode("complete").foreachBatch(versioned_batches(sink))
-    run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, every)
 
 
 # Running counts ------------------------------------------------------------------
 
-def run_reviews_per_year(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def run_reviews_per_year(stream: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Running review rows per UTC year (null year for rows without a time)."""
     counts = stream.groupBy(
         utc_year(utc_timestamp(epoch_seconds("review_date"))).alias("review_year")
     ).agg(F.count(F.lit(1)).alias("review_count"))
-    _update_counts(counts, sink, checkpoint)
+    return _update_counts(counts, sink, checkpoint, every)
 
 
 def read_reviews_per_year(spark: SparkSession, sink: str) -> DataFrame:
     return latest_per_key(spark, sink, ["review_year"], "review_year long, review_count long")
 
 
-def run_business_counts(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def run_business_counts(stream: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Running review rows per business id (null is one group)."""
     counts = stream.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_count"))
-    _update_counts(counts, sink, checkpoint)
+    return _update_counts(counts, sink, checkpoint, every)
 
 
 def read_business_counts(spark: SparkSession, sink: str) -> DataFrame:
     return latest_per_key(spark, sink, ["business_id"], "business_id string, review_count long")
 
 
-def run_out_degrees(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def run_out_degrees(stream: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Running out-degree per non-null source user."""
     counts = (
         stream.where(F.col("src_user_id").isNotNull())
         .groupBy(F.col("src_user_id").alias("user_id"))
         .agg(F.count(F.lit(1)).alias("degree"))
     )
-    _update_counts(counts, sink, checkpoint)
+    return _update_counts(counts, sink, checkpoint, every)
 
 
 def read_out_degrees(spark: SparkSession, sink: str) -> DataFrame:
     return latest_per_key(spark, sink, ["user_id"], "user_id string, degree long")
 
 
-def run_distinct_reviewers(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def run_distinct_reviewers(stream: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Exact running count of distinct non-null reviewers.
 
     The deduplication state holds each user id once; the count over it is a
     one-row aggregate.
     """
     users = stream.where(F.col("user_id").isNotNull()).select("user_id").dropDuplicates(["user_id"])
-    _complete(users.agg(F.count(F.lit(1)).alias("user_count")), sink, checkpoint)
+    return _complete(users.agg(F.count(F.lit(1)).alias("user_count")), sink, checkpoint, every)
 
 
 def read_distinct_reviewers(spark: SparkSession, sink: str) -> DataFrame:
     return latest_snapshot(spark, sink, "user_count long")
 
 
-def run_first_last(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def run_first_last(stream: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Running earliest and latest review time (whole epoch seconds)."""
     seconds = epoch_seconds("review_date")
     extremes = stream.agg(F.min(seconds).alias("lo"), F.max(seconds).alias("hi"))
-    _complete(extremes, sink, checkpoint)
+    return _complete(extremes, sink, checkpoint, every)
 
 
 def read_first_last(spark: SparkSession, sink: str) -> DataFrame:
@@ -128,7 +130,7 @@ def _window_bounds(window_col: str = "window") -> list:
     ]
 
 
-def run_daily_windows(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def run_daily_windows(stream: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Reviews per UTC day, updated for late rows however late they come."""
     counts = (
         _event_time(stream)
@@ -137,7 +139,7 @@ def run_daily_windows(stream: DataFrame, sink: str, checkpoint: str) -> None:
         .agg(F.count(F.lit(1)).alias("review_count"))
         .select(*_window_bounds(), "review_count")
     )
-    _update_counts(counts, sink, checkpoint)
+    return _update_counts(counts, sink, checkpoint, every)
 
 
 def read_daily_windows(spark: SparkSession, sink: str) -> DataFrame:
@@ -146,7 +148,7 @@ def read_daily_windows(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-def run_windows_with_watermark(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days") -> None:
+def run_windows_with_watermark(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days", every: str | None = None) -> StreamingQuery | None:
     """Reviews per UTC day, each day emitted once the watermark passes its end.
 
     Rows older than the watermark (the latest event time seen minus
@@ -161,7 +163,7 @@ def run_windows_with_watermark(stream: DataFrame, sink: str, checkpoint: str, la
         .select(*_window_bounds(), "review_count")
     )
     writer = counts.writeStream.outputMode("append").foreachBatch(versioned_batches(sink))
-    run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, every)
 
 
 def read_finalized_windows(spark: SparkSession, sink: str) -> DataFrame:
@@ -187,7 +189,7 @@ def row_key(columns=REVIEW_COLUMNS):
     return F.sha2(F.concat(*parts), 256)
 
 
-def run_incremental_ingest(stream: DataFrame, target: str, checkpoint: str) -> None:
+def run_incremental_ingest(stream: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Append review rows not seen before to ``target`` until caught up.
 
     Deduplication state holds one 32-byte key per distinct row (never the
@@ -197,7 +199,7 @@ def run_incremental_ingest(stream: DataFrame, target: str, checkpoint: str) -> N
     """
     fresh = stream.select(*REVIEW_COLUMNS).withColumn("row_key", row_key()).dropDuplicates(["row_key"])
     writer = fresh.drop("row_key").writeStream.outputMode("append").foreachBatch(versioned_batches(target))
-    run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, every)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 
@@ -50,10 +50,22 @@ def versioned_batches(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_until_caught_up(
+    writer: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
+    """Run a streaming query with its checkpoint.
+
+    With ``every=None`` it processes everything available now, in as many
+    micro-batches as needed, and returns when done.  With an interval such
+    as ``"1 minute"`` it is started with one micro-batch per interval and
+    the running query is returned for the caller to await or stop; running
+    it again with the same checkpoint resumes where it stopped.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
 
 
 def latest_snapshot(spark: SparkSession, target: str, schema: str) -> DataFrame:

@@ -98,3 +98,20 @@ def test_landing_stream_counts(spark, data_root, scratch_dir):
     assert_same_rows(rows_of(landing_stream.read_landing_counts(spark, out)), rows_of(expected))
     quarantine = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
     assert_same_rows(rows_of(quarantine), rows_of(landing_jobs.quarantine_bad_lines(spark, data_dir)))
+
+
+def test_continuous_run_picks_up_new_files(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "odd")
+    staging, files = _split(reviews(spark, data_dir), scratch_dir, 3)
+    landing, sink, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint"
+    _arrive(staging, files, landing, 1)
+    query = review_stream.run_business_counts(review_stream.review_stream(spark, landing, None), sink, checkpoint,
+                                              every="1 second")
+    try:
+        query.processAllAvailable()
+        _arrive(staging, files, landing, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(rows_of(review_stream.read_business_counts(spark, sink)),
+                     rows_of(review_jobs.reviews_per_business(spark, data_dir)))
