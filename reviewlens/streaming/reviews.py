@@ -186,7 +186,7 @@ def row_key(columns=REVIEW_COLUMNS):
         )
         for c in columns
     ]
-    return F.sha2(F.concat(*parts), 256)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def run_incremental_ingest(stream: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
