@@ -199,8 +199,11 @@ def scan_csv_untyped(raw: DataFrame, dataset: str = "businesses") -> DataFrame:
 
 
 def landing_counts(classified: DataFrame) -> DataFrame:
-    """Loaded and rejected data lines per data set that has a file."""
-    return (
+    """Loaded and rejected data lines for each of the three data sets.
+
+    A data set without files still gets its row, with zero counts.
+    """
+    counts = (
         classified.where(F.col("dataset_name").isin(*LAYOUTS))
         .groupBy("dataset_name")
         .agg(
@@ -208,6 +211,12 @@ def landing_counts(classified: DataFrame) -> DataFrame:
             F.count(F.when(F.col("is_data") & F.col("reason").isNotNull(), 1)).alias("rejected_rows"),
         )
     )
+    names = classified.sparkSession.createDataFrame([(name,) for name in LAYOUTS], "dataset_name string")
+    return names.join(counts, "dataset_name", "left").select(
+        "dataset_name",
+        F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"),
+        F.coalesce("rejected_rows", F.lit(0)).cast("long").alias("rejected_rows"),
+    )
 
 
 def quarantine_bad_lines(raw: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def test_quarantine_and_counts(spark, table_dir, scratch_dir):
     lines = _classified(table_dir)
     bad = [(r["file_name"], r["line_no"], r["line"], reason) for r, _, _, _, reason in lines if reason]
     assert_same_rows(rows_of(landing_jobs.quarantine_bad_lines(spark, table_dir)), bad)
-    counts = defaultdict(lambda: [0, 0])
+    counts = {name: [0, 0] for name in brute.LAYOUTS}
     data = Counter()
     for r, d, is_data, _, reason in lines:
         if d not in brute.LAYOUTS:
@@ -149,3 +149,13 @@ def test_split_rule_on_odd_fields(spark):
     assert got[0]["fields"] == ["b1", "a\tb", '"', "", "NULL", "NULL", "1.5", "-2", "3.5", "12.0", "x"]
     assert got[0]["reason"] == "bad_number"
     assert got[1]["fields"] == ["1u", "u2"] and got[1]["reason"] is None
+
+
+def test_counts_cover_every_data_set(spark):
+    # Made-up batch with listing files only.
+    rows = [("businesses/a.tsv", 1, "business_id"), ("businesses/a.tsv", 2, "b1\tx")]
+    raw = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    from reviewlens.operators import landing
+
+    got = sorted(rows_of(landing.landing_counts(landing.classify_lines(raw))))
+    assert got == [("businesses", 0, 1), ("friendship_graph", 0, 0), ("reviews", 0, 0)]
