@@ -70,31 +70,63 @@ def all_users(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Label each user with the least id in its undirected component.
 
-    Minimum-label propagation: every round each user takes the least label
-    among itself and its neighbours.  Rounds needed are the largest
-    component's diameter, which stays small in social graphs.  Users seen
-    only in self-loops or next to a null end are their own component.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014)
+    rewire the edges until every component is a star around its least id,
+    in O(log^2 n) rounds whatever the graph's diameter (label propagation
+    would need as many rounds as the longest shortest path).
+
+    * large-star: every user u links each neighbour v > u to the least id
+      among u and its neighbours;
+    * small-star: every user u links itself and each neighbour v < u to the
+      least of them.
+
+    A round is finished when every user is either a centre (all neighbours
+    larger) or a leaf with exactly one, smaller, neighbour; the centre is
+    then the component's least id.  Users seen only in self-loops or next to
+    a null end are their own component.
     """
-    sym = _checkpoint(_symmetric(edges))
-    labels = _checkpoint(all_users(edges).select("user_id", F.col("user_id").alias("component")))
+    users = _checkpoint(all_users(edges))
+    links = _checkpoint(_symmetric(edges).select(F.col("src").alias("u"), F.col("dst").alias("v")))
     for _ in range(max_iterations):
-        offered = (
-            sym.join(labels.withColumnRenamed("user_id", "src"), "src")
-            .groupBy(F.col("dst").alias("user_id"))
-            .agg(F.min("component").alias("offer"))
+        around = links.groupBy("u").agg(F.min("v").alias("least"), F.count(F.lit(1)).alias("n"))
+        centre_or_leaf = (F.col("least") > F.col("u")) | ((F.col("n") == 1) & (F.col("least") < F.col("u")))
+        around, stats = _checkpoint_observed(
+            around, misplaced=F.count(F.when(~centre_or_leaf, F.lit(1)))
         )
-        updated = labels.join(offered, "user_id", "left").select(
-            "user_id",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed"),
+        if stats["misplaced"] == 0:
+            centre = around.select("u", F.least("u", "least").alias("component"))
+            return users.join(centre.withColumnRenamed("u", "user_id"), "user_id", "left").select(
+                "user_id", F.coalesce("component", "user_id").alias("component")
+            )
+        # Large-star: neighbours above u now hang off the least id around u.
+        large = (
+            links.join(around, "u")
+            .where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("a"), F.least("u", "least").alias("b"))
         )
-        updated, stats = _checkpoint_observed(updated, changed=F.max("changed"))
-        labels = updated.select("user_id", "component")
-        if not stats["changed"]:
-            return labels
+        links = _checkpoint(_both_ways(large))
+        # Small-star: u and its smaller neighbours hang off the least of them.
+        below = links.where(F.col("v") < F.col("u"))
+        lowest = below.groupBy("u").agg(F.min("v").alias("least"))
+        # Every link is handled at its larger end, so links of users without
+        # smaller neighbours are rewired there.
+        small = below.join(lowest, "u").select(F.col("v").alias("a"), F.col("least").alias("b")).unionByName(
+            lowest.select(F.col("u").alias("a"), F.col("least").alias("b"))
+        )
+        links = _checkpoint(_both_ways(small))
     raise RuntimeError("connected components did not converge")
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Distinct (u, v) links in both directions from (a, b) pairs, self-links dropped."""
+    one = pairs.where(F.col("a") != F.col("b"))
+    return (
+        one.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        .unionByName(one.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        .distinct()
+    )
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,

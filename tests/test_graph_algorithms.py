@@ -177,3 +177,18 @@ def test_length_quantiles_within_rank_error(spark, table_dir):
     for q, estimate in got:
         ranks = [i + 1 for i, v in enumerate(lengths) if v == estimate]
         assert ranks and min(abs(r - q * n) for r in ranks) <= 0.001 * n + 1
+
+
+def test_components_of_a_long_path(spark):
+    # Made-up chain of 300 users plus a separate triangle: the chain's
+    # diameter would take 300 rounds of label propagation.
+    from reviewlens.operators.graph_algorithms import connected_components
+    from reviewlens.sources.tables import FRIENDSHIP_SCHEMA
+
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(299)]
+    extra = [("t1", "t2"), ("t2", "t3"), ("t3", "t1"), ("solo", "solo"), ("z", None)]
+    df = spark.createDataFrame(chain[::-1] + extra, FRIENDSHIP_SCHEMA)
+    got = dict(rows_of(connected_components(df)))
+    expected = {f"n{i:03d}": "n000" for i in range(300)}
+    expected.update({"t1": "t1", "t2": "t1", "t3": "t1", "solo": "solo", "z": "z"})
+    assert got == expected
