@@ -90,23 +90,23 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
     for _ in range(max_iterations):
         around = links.groupBy("u").agg(F.min("v").alias("least"), F.count(F.lit(1)).alias("n"))
         centre_or_leaf = (F.col("least") > F.col("u")) | ((F.col("n") == 1) & (F.col("least") < F.col("u")))
-        around, stats = _checkpoint_observed(
-            around, misplaced=F.count(F.when(~centre_or_leaf, F.lit(1)))
-        )
-        if stats["misplaced"] == 0:
-            centre = around.select("u", F.least("u", "least").alias("component"))
-            return users.join(centre.withColumnRenamed("u", "user_id"), "user_id", "left").select(
-                "user_id", F.coalesce("component", "user_id").alias("component")
-            )
+        # The star check is gathered while the large-star step is written.
+        check = Observation(f"stars-{uuid.uuid4().hex}")
+        observed = around.observe(check, F.count(F.when(~centre_or_leaf, F.lit(1))).alias("misplaced"))
         # Large-star: neighbours above u now hang off the least id around u.
         large = (
-            links.join(around, "u")
+            links.join(observed, "u")
             .where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("a"), F.least("u", "least").alias("b"))
         )
-        links = _checkpoint(_both_ways(large))
+        rewired = _checkpoint(_both_ways(large))
+        if check.get["misplaced"] == 0:
+            centre = around.select("u", F.least("u", "least").alias("component"))
+            return users.join(centre.withColumnRenamed("u", "user_id"), "user_id", "left").select(
+                "user_id", F.coalesce("component", "user_id").alias("component")
+            )
         # Small-star: u and its smaller neighbours hang off the least of them.
-        below = links.where(F.col("v") < F.col("u"))
+        below = rewired.where(F.col("v") < F.col("u"))
         lowest = below.groupBy("u").agg(F.min("v").alias("least"))
         # Every link is handled at its larger end, so links of users without
         # smaller neighbours are rewired there.
