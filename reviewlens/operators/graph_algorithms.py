@@ -136,10 +136,11 @@ def pagerank(
     """PageRank with uniform teleport and dangling mass spread over all users.
 
     Links are distinct (src, dst) pairs with both ends non-null, self-loops
-    included.  Iterates until the L1 change bounds every rank's relative
-    error by ``tolerance``: the L1 error after a step is at most
-    d/(1-d) times the step's change, and every rank is at least (1-d)/N.
-    Ranks sum to 1.
+    included.  Iterates until every rank's relative error is provably below
+    ``tolerance``: the L1 error after a step is at most d/(1-d) times the
+    step's L1 change, and every rank of the fixed point is at least
+    ((1-d) + d * D)/N, where the fixed point's dangling mass D is at least
+    the current one minus that error.  Ranks sum to 1.
     """
     spark = edges.sparkSession
     links = _checkpoint(
@@ -158,7 +159,6 @@ def pagerank(
     if n == 0:
         return nodes.select("user_id", F.lit(0.0).alias("rank"))
     ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
-    threshold = tolerance * ((1 - damping) / n) * ((1 - damping) / damping)
     dangling = ranks.where(F.col("out_links") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
         shares = ranks.where(F.col("out_links") > 0).select(
@@ -183,7 +183,9 @@ def pagerank(
         )
         ranks = updated.select("user_id", "out_links", "rank")
         dangling = stats["dangling"] or 0.0
-        if stats["change"] <= threshold:
+        error = damping / (1 - damping) * stats["change"]
+        least_rank = ((1 - damping) + damping * max(0.0, dangling - error)) / n
+        if error <= tolerance * least_rank:
             return ranks.select("user_id", "rank")
     raise RuntimeError("pagerank did not converge")
 
