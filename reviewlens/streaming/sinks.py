@@ -79,16 +79,62 @@ def latest_snapshot(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return written.where(F.col(BATCH_COLUMN) == newest).select(*columns)
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _columns(schema: str) -> list[str]:
+    return [c.strip().split(" ")[0] for c in schema.split(",")]
+
+
+def _newest_snapshot(spark: SparkSession, sink: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot under ``sink`` and the last batch it covers."""
+    try:
+        snapshots = spark.read.parquet(f"{sink}/{SNAPSHOTS}")
+    except Exception:
+        return None, -1
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
 def latest_per_key(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """For update-mode streams: each key's row from the newest batch that changed it."""
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    """For update-mode streams: each key's row from the newest batch that changed it.
+
+    When the sink has been compacted, only the newest snapshot and the
+    batches after it are read; partition pruning skips older batches.
+    """
+    columns = _columns(schema)
     try:
         written = spark.read.parquet(target)
     except Exception:
         return spark.createDataFrame([], schema)
+    snapshot, upto = _newest_snapshot(spark, target)
+    recent = written.where(F.col(BATCH_COLUMN) > upto).select(*columns, BATCH_COLUMN)
+    if snapshot is not None:
+        recent = recent.unionByName(snapshot.select(*columns, F.lit(upto).cast("long").alias(BATCH_COLUMN)))
     newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return (
-        written.withColumn("_n", F.row_number().over(newest))
+        recent.withColumn("_n", F.row_number().over(newest))
         .where(F.col("_n") == 1)
         .select(*columns)
     )
+
+
+def compact(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> int:
+    """Write the current value of every key as a snapshot inside the sink.
+
+    Later reads start from the newest snapshot instead of the whole update
+    history.  Nothing is deleted; old batch folders stay until a retention
+    policy removes them.  Returns the last batch id the snapshot covers.
+    """
+    try:
+        written = spark.read.parquet(target)
+    except Exception:
+        return -1
+    upto = written.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return -1
+    current = latest_per_key(spark, target, keys, schema)
+    current.write.parquet(f"{target}/{SNAPSHOTS}/upto={int(upto)}")
+    return int(upto)

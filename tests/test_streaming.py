@@ -115,3 +115,18 @@ def test_continuous_run_picks_up_new_files(spark, data_root, scratch_dir):
         query.stop()
     assert_same_rows(rows_of(review_stream.read_business_counts(spark, sink)),
                      rows_of(review_jobs.reviews_per_business(spark, data_dir)))
+
+
+def test_compacted_sink_reads_the_same(spark, data_root, scratch_dir):
+    from reviewlens.streaming.sinks import compact
+
+    data_dir = os.path.join(data_root, "odd")
+    staging, files = _split(reviews(spark, data_dir), scratch_dir, 4)
+    landing, sink, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint"
+    _arrive(staging, files, landing, 2)
+    review_stream.run_business_counts(review_stream.review_stream(spark, landing, None, 1), sink, checkpoint)
+    assert compact(spark, sink, ["business_id"], "business_id string, review_count long") >= 0
+    _arrive(staging, files, landing, 4)
+    review_stream.run_business_counts(review_stream.review_stream(spark, landing, None, 1), sink, checkpoint)
+    assert_same_rows(rows_of(review_stream.read_business_counts(spark, sink)),
+                     rows_of(review_jobs.reviews_per_business(spark, data_dir)))
