@@ -204,7 +204,7 @@ def review_summary(reviews: DataFrame) -> DataFrame:
     )
     is_user = F.col("user_id").isNotNull()
     is_point = is_user & (F.col("length_n") > 0)
-    mean_len = F.col("length_sum") / F.col("length_n")
+    mean_len = F.try_divide(F.col("length_sum"), F.col("length_n"))
     x = F.when(is_point, F.col("rows").cast("double"))
     y = F.when(is_point, mean_len)
     summary = per_user.agg(
