@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import category_list, decoded_text, null_if_missing, text_length
+from reviewlens.operators.ranking import global_positions
 
 
 def business_location_clusters(businesses: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
@@ -46,17 +47,6 @@ def business_location_clusters(businesses: DataFrame, k: int = 20, seed: int = 7
     )
 
 
-def _indexed(df: DataFrame, column: str = "business_id") -> DataFrame:
-    """Attach each row's 0-based position in ascending ``column`` order.
-
-    A range-partitioned sort followed by ``zipWithIndex`` numbers rows without
-    gathering them into one partition.
-    """
-    ordered = df.orderBy(column)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return indexed.toDF([*df.columns, "position"])
-
-
 def star_rating_model(businesses: DataFrame, reviews: DataFrame, holdout_every: int = 5) -> DataFrame:
     """Predict a listing's mean stars and score every ``holdout_every``-th listing.
 
@@ -94,7 +84,7 @@ def star_rating_model(businesses: DataFrame, reviews: DataFrame, holdout_every:
             F.coalesce(F.col("mean_length") / 1000.0, F.lit(0.0)).alias("mean_length"),
         )
     )
-    data = _indexed(data)
+    data = global_positions(data, ["business_id"])
     held_out = F.col("position") % holdout_every == 0
     train, test = data.where(~held_out), data.where(held_out)
     stages = [

@@ -12,6 +12,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def global_positions(df: DataFrame, order: Sequence[Column | str], column: str = "position") -> DataFrame:
+    """Add the 0-based position of each row in ``order`` over the whole table.
+
+    A range-partitioned sort puts rows in order across partitions; each row
+    takes its partition's offset (counted from one small row per partition)
+    plus its place within the partition.  The ordered rows are checkpointed
+    before numbering, so a recomputed partition keeps its numbers.  Nothing
+    runs in Python and no single task holds the table.
+    """
+    from reviewlens.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    ordered = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # One row per partition: a proven bound for the broadcast.
+    numbered = ordered.join(F.broadcast(offsets), "_part")
+    return numbered.select(
+        *df.columns, (F.col("_before") + F.col("_id") - F.col("_first")).alias(column)
+    )
+
+
 def top_k(
     df: DataFrame,
     order: Sequence[Column],
@@ -23,12 +51,11 @@ def top_k(
     Spark plans ``orderBy(...).limit(k)`` as a per-partition top-k followed by
     a merge of at most ``k`` rows per partition, so no full sort happens.  The
     rank is numbered over those ``k`` rows only.  ``k=None`` ranks everything
-    with a range-partitioned sort numbered by ``zipWithIndex``, so no single
-    task holds all rows.
+    with ``global_positions``, so no single task holds all rows.
     """
     if k is None:
-        numbered = df.orderBy(*order).rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, *pair[0]))
-        return numbered.toDF([rank_col, *df.columns]).withColumn(rank_col, F.col(rank_col).cast("int"))
+        numbered = global_positions(df, order, rank_col)
+        return numbered.select((F.col(rank_col) + 1).cast("int").alias(rank_col), *df.columns)
     head = df.orderBy(*order).limit(k)
     ranked = head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     return ranked.select(rank_col, *df.columns)

@@ -28,12 +28,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.graph import undirected_edges
 from reviewlens.operators.graph_algorithms import _checkpoint
-from reviewlens.operators.ranking import top_k_per_group
+from reviewlens.operators.ranking import global_positions, top_k_per_group
 
 
 def _subsets(mask):
@@ -45,21 +45,11 @@ def _subsets(mask):
 def _rank_within(df: DataFrame, group: str, order: str) -> DataFrame:
     """Add ``rank`` (1-based) of each row within ``group`` by ``order``.
 
-    A range-partitioned sort numbers rows globally (partition offsets come
-    from one small row per partition), and each group's first position is
-    subtracted.  No group is gathered into one task.
+    Rows are numbered over the whole table by ``global_positions`` and each
+    group's first position is subtracted, so no group is gathered into one
+    task.
     """
-    ordered = _checkpoint(
-        df.orderBy(group, order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    positioned = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        "_pos", F.col("_before") + F.col("_id") - F.col("_first")
-    )
+    positioned = global_positions(df, [group, order], "_pos")
     starts = positioned.groupBy(group).agg(F.min("_pos").alias("_start"))
     return positioned.join(starts, group).select(
         *df.columns, (F.col("_pos") - F.col("_start") + 1).alias("rank")
