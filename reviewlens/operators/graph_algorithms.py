@@ -14,13 +14,14 @@ user), so no task carries the hub's edges alone.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.graph import simple_edges, undirected_edges
-from reviewlens.session import shared_dir
+from reviewlens.session import shared_dir, work_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -49,6 +50,29 @@ def _checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return written, observation.get
 
 
+@contextmanager
+def _bucketed(df: DataFrame, key: str):
+    """``df`` written once as a table bucketed by ``key`` in the shared folder.
+
+    Iterations join this static table on ``key`` every round.  Reading it
+    back bucketed lets each round's join shuffle only the other side, never
+    the edges again (a checkpoint would not keep the partitioning).  The
+    table's catalog entry is dropped afterwards; its files stay in the
+    shared folder like checkpoints do.
+    """
+    spark = df.sparkSession
+    name = f"reviewlens_edges_{uuid.uuid4().hex}"
+    try:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        buckets = spark.sparkContext.defaultParallelism
+    df.write.bucketBy(buckets, key).option("path", work_dir(spark, name)).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     """Both directions of every undirected simple edge, as (src, dst)."""
     und = undirected_edges(edges)
@@ -142,12 +166,18 @@ def pagerank(
     ((1-d) + d * D)/N, where the fixed point's dangling mass D is at least
     the current one minus that error.  Ranks sum to 1.
     """
-    spark = edges.sparkSession
-    links = _checkpoint(
+    links = (
         edges.select("src_user_id", "dst_user_id")
         .where(F.col("src_user_id").isNotNull() & F.col("dst_user_id").isNotNull())
         .distinct()
     )
+    with _bucketed(links, "src_user_id") as bucketed:
+        return _pagerank_rounds(edges, bucketed, damping, tolerance, max_iterations)
+
+
+def _pagerank_rounds(
+    edges: DataFrame, links: DataFrame, damping: float, tolerance: float, max_iterations: int
+) -> DataFrame:
     out_links = links.groupBy(F.col("src_user_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("out_links")
     )
@@ -242,7 +272,11 @@ def k_core(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     from a histogram of neighbour estimates (one row per user and distinct
     estimate), so a hub's neighbours are never gathered into one list.
     """
-    sym = _checkpoint(_symmetric(edges))
+    with _bucketed(_symmetric(edges), "dst") as sym:
+        return _k_core_rounds(sym, max_iterations)
+
+
+def _k_core_rounds(sym: DataFrame, max_iterations: int) -> DataFrame:
     estimate = _checkpoint(
         sym.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("core"))
     )
@@ -296,9 +330,12 @@ def hops_from_user(edges: DataFrame, source: str | None = None, max_iterations:
     schema = "user_id string, hops int"
     if source is None:
         return spark.createDataFrame([], schema)
-    links = _checkpoint(
-        simple_edges(edges).select(F.col("src_user_id").alias("user_id"), F.col("dst_user_id").alias("next"))
-    )
+    links = simple_edges(edges).select(F.col("src_user_id").alias("user_id"), F.col("dst_user_id").alias("next"))
+    with _bucketed(links, "user_id") as bucketed:
+        return _search_rounds(spark, bucketed, source, schema, max_iterations)
+
+
+def _search_rounds(spark: SparkSession, links: DataFrame, source: str, schema: str, max_iterations: int) -> DataFrame:
     reached = _checkpoint(spark.createDataFrame([(source, 0)], schema))
     frontier = reached
     for step in range(1, max_iterations + 1):
@@ -323,7 +360,11 @@ def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
     label most common among its neighbours (ties: least label).  Stops early
     when no label changes.  Users without neighbours keep their own label.
     """
-    sym = _checkpoint(_symmetric(edges))
+    with _bucketed(_symmetric(edges), "dst") as sym:
+        return _label_rounds(edges, sym, iterations)
+
+
+def _label_rounds(edges: DataFrame, sym: DataFrame, iterations: int) -> DataFrame:
     labels = _checkpoint(all_users(edges).select("user_id", F.col("user_id").alias("community")))
     for _ in range(iterations):
         votes = (
