@@ -49,3 +49,27 @@ def test_reviews_are_aggregated_before_the_listing_join(spark, data_root):
     plan = _plan(listing_jobs.city_review_volume(spark, f"{data_root}/sf0.001"))
     join_at = plan.find("Join")
     assert join_at >= 0 and "partial_count" in plan[join_at:]
+
+
+def test_bucketed_edges_are_not_shuffled_again(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.graph_algorithms import _bucketed
+
+    # Made-up edges and per-user values.
+    edges = spark.range(2000).select(
+        (F.col("id") % 97).cast("string").alias("src"), (F.col("id") % 89).cast("string").alias("dst")
+    )
+    values = spark.range(97).select(F.col("id").cast("string").alias("src"), F.lit(1.0).alias("x"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        with _bucketed(edges, "src") as table:
+            joined = table.join(values, "src")
+            joined.count()
+            plan = _plan(joined)
+            assert "Bucketed: true" in plan
+            assert plan.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("reviewlens_edges_")]
