@@ -2,8 +2,8 @@
 
 A landing line is split at its separator wherever the separator is outside
 double quotes.  An enclosed field loses its outer quotes and a doubled quote
-inside it becomes one quote.  These are plain regex expressions, so parsing
-runs inside Spark's generated code.
+inside it becomes one quote.  These are built-in string and array
+expressions, so parsing runs inside Spark's generated code.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stand-in for separators outside quotes while a line is split.
+_MARK = "\u0001"
 # A separator is outside quotes when an even number of quotes follows it.
 _OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _ENCLOSED = '(?s)^".*"$'
@@ -28,10 +30,24 @@ def split_fields(text: Column | str, separator: Column | str) -> Column:
     ``separator`` is a one-character column or literal, tab or comma.  The
     result keeps empty fields and the text ``NULL``; ``field_at`` reads them
     as null.
+
+    The line is cut at every quote; pieces with an even index lie outside
+    quotes, so only their separators are replaced by a marker, and the line
+    is then split at the markers.  This reads quote parity left to right, as
+    a CSV reader does, and uses no recursive regex, so a field with any
+    number of quotes is safe.  A line that itself contains the marker falls
+    back to a separator regex with a quote-parity lookahead.
     """
+    col = _col(text)
     sep = F.lit(separator) if isinstance(separator, str) else separator
-    pattern = F.concat(sep, F.lit(_OUTSIDE_QUOTES))
-    return F.transform(F.split(_col(text), pattern, -1), unquote)
+    pieces = F.split(col, '"', -1)
+    marked = F.transform(
+        pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, sep, F.lit(_MARK))).otherwise(piece)
+    )
+    by_marker = F.split(F.array_join(marked, '"'), _MARK, -1)
+    by_lookahead = F.split(col, F.concat(sep, F.lit(_OUTSIDE_QUOTES)), -1)
+    raw = F.when(F.instr(col, _MARK) > 0, by_lookahead).otherwise(by_marker)
+    return F.transform(raw, unquote)
 
 
 def unquote(field: Column | str) -> Column:

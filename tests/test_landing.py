@@ -159,3 +159,20 @@ def test_counts_cover_every_data_set(spark):
 
     got = sorted(rows_of(landing.landing_counts(landing.classify_lines(raw))))
     assert got == [("businesses", 0, 1), ("friendship_graph", 0, 0), ("reviews", 0, 0)]
+
+
+def test_fields_with_many_quotes_and_markers(spark):
+    from reviewlens.functions import split_fields
+    from reviewlens.functions.landing import field_at
+
+    # Made-up lines: a field of 50,000 doubled quotes, and a line holding the
+    # split marker character itself.
+    long_field = '"' + 'a""' * 50000 + 'b"'
+    lines = [("x\t" + long_field + "\ty",), ('p\u0001q\t"r\ts"\tt',)]
+    df = spark.createDataFrame(lines, "line string")
+    got = df.select(
+        F.size(split_fields("line", "\t")).alias("n"),
+        field_at(split_fields("line", "\t"), 1).alias("second"),
+    ).collect()
+    assert got[0]["n"] == 3 and got[0]["second"] == 'a"' * 50000 + "b"
+    assert got[1]["n"] == 3 and got[1]["second"] == "r\ts"
