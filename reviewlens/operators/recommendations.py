@@ -56,6 +56,26 @@ def _rank_within(df: DataFrame, group: str, order: str) -> DataFrame:
     )
 
 
+# Prefix positions are generated in chunks of this many, so no row holds an
+# array as long as a hub's degree.
+_CHUNK = 10_000
+
+
+def _positions(wanted: DataFrame) -> DataFrame:
+    """Rows (u, subset, rank) for rank = 1..upto of every (u, subset, upto).
+
+    Chunks of ``_CHUNK`` positions are spread over the cluster before they
+    are expanded, so a hub's long range is neither one array nor one task.
+    """
+    chunks = wanted.select(
+        "u", "subset", "upto",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("upto") - 1) / _CHUNK).cast("int"))).alias("chunk"),
+    ).repartition("u", "subset", "chunk")
+    first = F.col("chunk") * _CHUNK + 1
+    last = F.least(F.col("upto"), (F.col("chunk") + 1) * _CHUNK)
+    return chunks.select("u", "subset", F.explode(F.sequence(first, last)).alias("rank"))
+
+
 def friend_recommendations(edges: DataFrame, k: int = 5, hubs: int = 6,
                            min_hub_degree: int | None = None) -> DataFrame:
     """(user_id, rank, candidate_id, common) for the k best suggestions per user."""
@@ -100,10 +120,9 @@ def friend_recommendations(edges: DataFrame, k: int = 5, hubs: int = 6,
     # Candidates reached only through hubs: prefixes of the member lists.
     members = masks.select(F.col("u").alias("v"), F.explode(_subsets(F.col("mask"))).alias("subset"))
     ranked_members = _rank_within(members, "subset", "v")
-    wanted = (
+    wanted = _positions(
         masks.join(degree, "u")
-        .select("u", F.explode(_subsets(F.col("mask"))).alias("subset"), "deg")
-        .select("u", "subset", F.explode(F.sequence(F.lit(1), F.col("deg") + k + 1)).alias("rank"))
+        .select("u", F.explode(_subsets(F.col("mask"))).alias("subset"), (F.col("deg") + k + 1).alias("upto"))
     )
     through_hubs = wanted.join(ranked_members, ["subset", "rank"]).select("u", "v")
 

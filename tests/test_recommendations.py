@@ -47,3 +47,13 @@ def test_made_up_hubs(spark):
     for hubs, min_degree in [(2, 3), (1, 3), (0, None)]:
         got = rows_of(friend_recommendations(df, 5, hubs, min_degree))
         assert sorted(got) == _expected(pairs), (hubs, min_degree)
+
+
+def test_prefix_positions_across_chunks(spark, monkeypatch):
+    from reviewlens.operators import recommendations
+
+    monkeypatch.setattr(recommendations, "_CHUNK", 3)
+    wanted = spark.createDataFrame([("a", 1, 7), ("a", 2, 3), ("b", 1, 1)], "u string, subset long, upto long")
+    got = sorted(rows_of(recommendations._positions(wanted)))
+    expected = sorted([("a", 1, r) for r in range(1, 8)] + [("a", 2, r) for r in range(1, 4)] + [("b", 1, 1)])
+    assert got == expected
