@@ -60,3 +60,20 @@ def test_header_only_and_crlf_files(spark, scratch_dir):
     ]
     counts = rows_of(landing.row_count_report(read_landing_folder(spark, folder)))
     assert counts == [("reviews", 1)]
+
+
+def test_load_from_a_landing_folder(spark, data_root, scratch_dir):
+    from reviewlens.plans import landing_jobs
+
+    data_dir = os.path.join(data_root, "odd")
+    folder = f"{scratch_dir}/landing"
+    _write_folder(load(data_dir, "raw_lines"), folder)
+    raw = read_landing_folder(spark, folder)
+    got = landing.load_landing_batch(spark, raw, f"{scratch_dir}/from-files")
+    expected = landing_jobs.load_landing_batch(spark, data_dir, f"{scratch_dir}/from-table")
+    assert_same_rows(rows_of(got), rows_of(expected))
+    for table in ("businesses", "reviews", "friendships", "quarantine"):
+        assert_same_rows(
+            rows_of(spark.read.parquet(f"{scratch_dir}/from-files/{table}")),
+            rows_of(spark.read.parquet(f"{scratch_dir}/from-table/{table}")),
+        )
