@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import landing as ops
 from reviewlens.session import work_dir
+from reviewlens.sources.landing_files import read_landing_folder
 from reviewlens.sources.tables import raw_lines
 
 
@@ -58,3 +59,9 @@ def load_landing_batch(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Load the batch into typed tables and a quarantine; return the counts."""
     target = output_dir or work_dir(spark, "landing-load")
     return ops.load_landing_batch(spark, raw_lines(spark, data_dir), target)
+
+
+def load_landing_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of landing files (not a table folder) into typed tables and a quarantine."""
+    target = output_dir or work_dir(spark, "landing-folder-load")
+    return ops.load_landing_batch(spark, read_landing_folder(spark, data_dir), target)
