@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination
+from reviewlens.llm import decontamination, quality
 from reviewlens.llm.tables import table
 
 
@@ -25,3 +25,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned quality of every document; scores from 0.7 on count as good."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality_model(docs, table(spark, data_dir, "labels"))
+    return quality.score_quality(docs, model).select(
+        "doc_id",
+        quality.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
