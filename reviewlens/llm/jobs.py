@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, quality
+from reviewlens.llm import decontamination, quality, secrets
 from reviewlens.llm.tables import table
 
 
@@ -37,3 +37,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind and all places.
+
+    ``base_sha256`` is the digest of the places that fixed patterns find.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_secret_model(docs))
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "learned")
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(places(known), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
