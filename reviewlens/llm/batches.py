@@ -12,17 +12,17 @@ from pyspark.sql import types as T
 Work = Callable[[pa.RecordBatch], list]
 
 
-def add_columns(df: DataFrame, text_col: str, added: T.StructType, prepare: Callable[[], Work]) -> DataFrame:
+def add_columns(df: DataFrame, text_col: str | None, added: T.StructType, prepare: Callable[[], Work]) -> DataFrame:
     """``df`` with the columns ``added``, computed from whole Arrow batches.
 
     ``prepare`` runs once per task and returns the function that turns a batch
     into one array per added column.  An added column replaces an input column
-    of its name.  ``text_col`` reaches the function as a string.
+    of its name.  ``text_col``, if any, reaches the function as a string.
     """
     names = [f.name for f in added.fields]
     kept = [c for c in df.columns if c not in names]
     schema = T.StructType([*(df.schema[c] for c in kept), *added.fields])
-    text_kind = dict(df.dtypes)[text_col]
+    text_kind = dict(df.dtypes)[text_col] if text_col else "string"
     source = df if text_kind == "string" else df.withColumn(text_col, F.col(text_col).cast("string"))
     if text_col in kept and text_kind != "string":
         schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == text_col else f for f in schema])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, quality, secrets
+from reviewlens.llm import decontamination, pieces, quality, secrets
 from reviewlens.llm.tables import table
 
 
@@ -62,3 +64,21 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(places(known), 256).alias("base_sha256"),
         places(F.col("secrets")).alias("spans"),
     )
+
+
+def piece_vocabulary(model_file: str | None = None) -> pieces.PieceVocabulary:
+    """The vocabulary in ``model_file``, or else ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    return pieces.PieceVocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as vocabulary pieces, and whether they spell its text again."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = piece_vocabulary()
+    spelled = pieces.decode_pieces(pieces.encode_pieces(docs, vocabulary), vocabulary)
+    return spelled.select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+    )
