@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, pieces, quality, secrets
+from reviewlens.llm import decontamination, ngram_join, pieces, quality, secrets
 from reviewlens.llm.tables import table
 
 
@@ -82,3 +82,12 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("piece_ids").cast("long").alias("n_pieces"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of nearly equal documents each one belongs to, named by its least id.
+
+    Two documents are linked when nine tenths of their 3-word sequences agree.
+    """
+    found = ngram_join.group_similar(table(spark, data_dir, "documents"), words=3, percent=90)
+    return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
