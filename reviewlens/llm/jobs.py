@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, ngram_join, pieces, quality, secrets
+from reviewlens.llm import decontamination, html_text, ngram_join, pieces, quality, secrets, sharding
 from reviewlens.llm.tables import table
 
 
@@ -91,3 +91,23 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = ngram_join.group_similar(table(spark, data_dir, "documents"), words=3, percent=90)
     return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt at random into 24 shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffle_into_shards(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
