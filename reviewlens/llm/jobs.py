@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, html_text, ngram_join, pieces, quality, secrets, sharding
+from reviewlens.llm import decontamination, html_text, ngram_join, pieces, quality, secrets, sharding, substring_dedup, top_matches
 from reviewlens.llm.tables import table
 
 
@@ -111,3 +111,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches, among all vectors, of every vector whose id is divisible by 100."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_matches.top_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 13-word passages that a document with a smaller id has too."""
+    kept = substring_dedup.remove_known_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
