@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows worked on at a time, which bounds what a task builds before handing it on.
+ROWS = 1000
+
 Work = Callable[[pa.RecordBatch], list]
 
 
 def add_columns(df: DataFrame, text_col: str | None, added: T.StructType, prepare: Callable[[], Work]) -> DataFrame:
-    """``df`` with the columns ``added``, computed from whole Arrow batches.
+    """``df`` with the columns ``added``, computed from parts of Arrow batches.
 
     ``prepare`` runs once per task and returns the function that turns a batch
     into one array per added column.  An added column replaces an input column
@@ -29,10 +32,10 @@ def add_columns(df: DataFrame, text_col: str | None, added: T.StructType, prepar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
-        for batch in batches:
-            if batch.num_rows:
-                made = work(batch)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], names=[*kept, *names])
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *work(batch)], names=[*kept, *names])
 
     return source.mapInArrow(run, schema)
 

@@ -21,9 +21,8 @@ from reviewlens.llm.words import Words, byte_table, find_words, text_slices
 
 SPACE = "▁"
 #: Words that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _BY_SPACE = byte_table(b" ", lower=False)
-_SLICE = 2 << 20
 
 
 @dataclass
@@ -180,7 +179,7 @@ class PieceEncoder:
         for begin_at, begin_in, count, flat in ((at + runs - rest_size[rest], rest_first[rest], rest_size[rest], rest_flat), (at + runs, begin, size, self._flat)):
             inner = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
             out[np.repeat(begin_at, count) + inner] = flat[np.repeat(begin_in, count) + inner]
-        return out, np.add.reduceat(total, first[:-1] + np.arange(len(texts))) if len(texts) else total
+        return out.astype(np.int32), np.add.reduceat(total, first[:-1] + np.arange(len(texts))) if len(texts) else total
 
     def _learn(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """Where each word's pieces are remembered, after encoding those not met before."""
@@ -317,8 +316,8 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str =
         encoder = PieceEncoder(sent.value)
 
         def work(batch: pa.RecordBatch) -> list:
-            got = [encoder.encode(texts) for _, texts in text_slices(batch.column(text_col), _SLICE)]
-            return [lists(pa.array(np.concatenate([g[0] for g in got]).astype(np.int32)), np.concatenate([g[1] for g in got]))]
+            got = [encoder.encode(texts) for _, texts in text_slices(batch.column(text_col))]
+            return [lists(pa.array(np.concatenate([g[0] for g in got])), np.concatenate([g[1] for g in got]))]
 
         return work
 
