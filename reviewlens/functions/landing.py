@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stand-in for separators outside quotes while a line is split.
-_MARK = "\u0001"
-# A separator is outside quotes when an even number of quotes follows it.
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_ENCLOSED = '(?s)^".*"$'
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+# Stand-in for separators outside quotes while a line is split, and the
+# character that spells either of the two where a line has them itself.
+_MARK, _SPELL = "\u0001", "\u0002"
+_ENCLOSED = r'(?s)^".*"\z'
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,19 +34,22 @@ def split_fields(text: Column | str, separator: Column | str) -> Column:
     quotes, so only their separators are replaced by a marker, and the line
     is then split at the markers.  This reads quote parity left to right, as
     a CSV reader does, and uses no recursive regex, so a field with any
-    number of quotes is safe.  A line that itself contains the marker falls
-    back to a separator regex with a quote-parity lookahead.
+    number of quotes is safe.  A marker in the line itself is spelled
+    differently until the line is split.
     """
     col = _col(text)
     sep = F.lit(separator) if isinstance(separator, str) else separator
-    pieces = F.split(col, '"', -1)
+    spelled = F.replace(F.replace(col, F.lit(_SPELL), F.lit(_SPELL + "2")), F.lit(_MARK), F.lit(_SPELL + "1"))
+    pieces = F.split(spelled, '"', -1)
     marked = F.transform(
         pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, sep, F.lit(_MARK))).otherwise(piece)
     )
-    by_marker = F.split(F.array_join(marked, '"'), _MARK, -1)
-    by_lookahead = F.split(col, F.concat(sep, F.lit(_OUTSIDE_QUOTES)), -1)
-    raw = F.when(F.instr(col, _MARK) > 0, by_lookahead).otherwise(by_marker)
-    return F.transform(raw, unquote)
+    raw = F.split(F.array_join(marked, '"'), _MARK, -1)
+
+    def as_stored(field: Column) -> Column:
+        return F.replace(F.replace(field, F.lit(_SPELL + "1"), F.lit(_MARK)), F.lit(_SPELL + "2"), F.lit(_SPELL))
+
+    return F.transform(raw, lambda field: unquote(as_stored(field)))
 
 
 def unquote(field: Column | str) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 # The 64 letters of the standard base64 alphabet, as a regex class.
 _NOT_BASE64 = "[^A-Za-z0-9+/]"
 # A body made only of letters of either alphabet, then optional padding.
-_CLEAN_BODY = "^[A-Za-z0-9+/_-]*=*$"
+_CLEAN_BODY = r"^[A-Za-z0-9+/_-]*=*\z"
 
 
 def decoded_text(body: Column | str) -> Column:

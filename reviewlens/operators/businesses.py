@@ -55,8 +55,8 @@ def split_tokens(df: DataFrame, column: str = "name", id_column: str = "business
     value gives one empty token.
     """
     value = F.col(column)
-    only_spaces = value.rlike("^ +$")
-    trimmed = F.regexp_replace(value, " +$", "")
+    only_spaces = value.rlike(r"^ +\z")
+    trimmed = F.regexp_replace(value, r" +\z", "")
     tokens = F.when(~only_spaces, F.split(trimmed, " ", -1))
     return df.select(id_column, F.posexplode(tokens).alias("position", "token")).select(
         id_column, F.col("position").cast("int").alias("position"), "token"
