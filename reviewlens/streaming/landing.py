@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.landing import LAYOUTS, classify_lines, landing_counts, typed_businesses, typed_edges, typed_reviews
 from reviewlens.sources.tables import RAW_LINE_SCHEMA
-from reviewlens.streaming.sinks import BATCH_COLUMN, run_until_caught_up, table_stream
+from reviewlens.streaming.sinks import BATCH_COLUMN, read_written, run_until_caught_up, table_stream
 
 
-def line_stream(spark: SparkSession, folder: str, file_glob: str | None = "raw_lines.parquet",
+def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landing lines (file_name, line_no, line) from Parquet files."""
     return table_stream(spark, folder, RAW_LINE_SCHEMA, file_glob, max_files_per_trigger)
@@ -40,7 +40,8 @@ def load_batches(spark: SparkSession, output_dir: str):
             "dataset_name", "file_name", "line_no", "line", "is_data", "fields", "reason"
         )
         _overwrite_batch(classified, staged_path, batch_id)
-        staged = spark.read.parquet(staged_path).where(F.col(BATCH_COLUMN) == batch_id)
+        # Only this batch's folder, so the work does not grow with the batches before it.
+        staged = spark.read.parquet(f"{staged_path}/{BATCH_COLUMN}={batch_id}")
         loaded = staged.where(F.col("is_data") & F.col("reason").isNull())
         for dataset, table, columns in (
             ("businesses", "businesses", typed_businesses()),
@@ -69,8 +70,7 @@ def run_landing_load(stream: DataFrame, output_dir: str, checkpoint: str, every:
 
 def read_landing_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Loaded and rejected lines per data set over all loaded batches."""
-    try:
-        staged = spark.read.parquet(f"{output_dir}/_staging")
-    except Exception:
+    staged = read_written(spark, f"{output_dir}/_staging")
+    if staged is None:
         return spark.createDataFrame([], "dataset_name string, loaded_rows long, rejected_rows long")
     return landing_counts(staged)

@@ -17,6 +17,7 @@ from reviewlens.sources.tables import FRIENDSHIP_SCHEMA, REVIEW_SCHEMA
 from reviewlens.streaming.sinks import (
     latest_per_key,
     latest_snapshot,
+    read_written,
     run_until_caught_up,
     table_stream,
     versioned_batches,
@@ -25,12 +26,12 @@ from reviewlens.streaming.sinks import (
 REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 
 
-def review_stream(spark: SparkSession, folder: str, file_glob: str | None = "reviews.parquet",
+def review_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     return table_stream(spark, folder, REVIEW_SCHEMA, file_glob, max_files_per_trigger)
 
 
-def edge_stream(spark: SparkSession, folder: str, file_glob: str | None = "friendships.parquet",
+def edge_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     return table_stream(spark, folder, FRIENDSHIP_SCHEMA, file_glob, max_files_per_trigger)
 
@@ -203,7 +204,5 @@ def run_incremental_ingest(stream: DataFrame, target: str, checkpoint: str, ever
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    try:
-        return spark.read.parquet(target).select(*REVIEW_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], REVIEW_SCHEMA)
+    stored = read_written(spark, target)
+    return stored.select(*REVIEW_COLUMNS) if stored else spark.createDataFrame([], REVIEW_SCHEMA)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +22,8 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``folder`` as they arrive.
 
-    ``file_glob`` restricts the files (``reviews.parquet`` picks one table out
-    of a folder of tables); ``max_files_per_trigger`` bounds each micro-batch.
+    ``file_glob`` restricts the files by name; ``max_files_per_trigger`` bounds
+    each micro-batch.
     """
     reader = spark.readStream.schema(schema)
     if file_glob:
@@ -32,6 +33,28 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The path to stream a stored table from, be it one file or a folder of part files.
+
+    A stream takes a folder or a pattern, never a single file; a pattern that
+    only the table itself matches serves both.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table under ``path``, or None where nothing was written yet.
+
+    Any other failure to read is an error, never an empty answer.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def versioned_batches(target: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``target/batch_id=N``.
 
@@ -70,9 +93,8 @@ def run_until_caught_up(
 
 def latest_snapshot(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The rows of the newest batch written by a complete-mode stream."""
-    try:
-        written = spark.read.parquet(target)
-    except Exception:
+    written = read_written(spark, target)
+    if written is None:
         return spark.createDataFrame([], schema)
     newest = written.agg(F.max(BATCH_COLUMN)).first()[0]
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -88,9 +110,8 @@ def _columns(schema: str) -> list[str]:
 
 def _newest_snapshot(spark: SparkSession, sink: str) -> tuple[DataFrame | None, int]:
     """The newest compacted snapshot under ``sink`` and the last batch it covers."""
-    try:
-        snapshots = spark.read.parquet(f"{sink}/{SNAPSHOTS}")
-    except Exception:
+    snapshots = read_written(spark, f"{sink}/{SNAPSHOTS}")
+    if snapshots is None:
         return None, -1
     upto = snapshots.agg(F.max("upto")).first()[0]
     if upto is None:
@@ -105,9 +126,8 @@ def latest_per_key(spark: SparkSession, target: str, keys: Sequence[str], schema
     batches after it are read; partition pruning skips older batches.
     """
     columns = _columns(schema)
-    try:
-        written = spark.read.parquet(target)
-    except Exception:
+    written = read_written(spark, target)
+    if written is None:
         return spark.createDataFrame([], schema)
     snapshot, upto = _newest_snapshot(spark, target)
     recent = written.where(F.col(BATCH_COLUMN) > upto).select(*columns, BATCH_COLUMN)
@@ -128,9 +148,8 @@ def compact(spark: SparkSession, target: str, keys: Sequence[str], schema: str)
     history.  Nothing is deleted; old batch folders stay until a retention
     policy removes them.  Returns the last batch id the snapshot covers.
     """
-    try:
-        written = spark.read.parquet(target)
-    except Exception:
+    written = read_written(spark, target)
+    if written is None:
         return -1
     upto = written.agg(F.max(BATCH_COLUMN)).first()[0]
     if upto is None:

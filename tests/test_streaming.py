@@ -8,10 +8,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.plans import landing_jobs, review_jobs, graph_jobs
-from reviewlens.sources.tables import raw_lines, reviews, friendships
+from reviewlens.plans import graph_jobs, landing_jobs, review_jobs, stream_jobs
+from reviewlens.sources.tables import REVIEW_SCHEMA, friendships, raw_lines, reviews
 from reviewlens.streaming import landing as landing_stream
 from reviewlens.streaming import reviews as review_stream
+from reviewlens.streaming.sinks import read_written
 
 from tests.helpers import assert_same_rows, rows_of
 
@@ -130,3 +131,44 @@ def test_compacted_sink_reads_the_same(spark, data_root, scratch_dir):
     review_stream.run_business_counts(review_stream.review_stream(spark, landing, None, 1), sink, checkpoint)
     assert_same_rows(rows_of(review_stream.read_business_counts(spark, sink)),
                      rows_of(review_jobs.reviews_per_business(spark, data_dir)))
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_jobs_read_tables_of_either_form(spark, data_root, scratch_dir, as_folder):
+    data_dir = os.path.join(data_root, "odd")
+    if as_folder:
+        for name, read in (("reviews", reviews), ("friendships", friendships), ("raw_lines", raw_lines)):
+            read(spark, data_dir).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    source = scratch_dir if as_folder else data_dir
+    for stream, batch in (
+        (stream_jobs.stream_business_counts, review_jobs.reviews_per_business),
+        (stream_jobs.incremental_review_ingest, review_jobs.distinct_review_rows),
+        (stream_jobs.stream_out_degrees, graph_jobs.out_degrees),
+        (stream_jobs.stream_landing_load, landing_jobs.load_landing_batch),
+    ):
+        assert_same_rows(rows_of(stream(spark, source)), rows_of(batch(spark, data_dir)))
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, scratch_dir):
+    day = 86400
+    landing, sink, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint"
+
+    def arrive(*days):
+        rows = [(f"r{d}", "u", "b", None, str(d * day + 5)) for d in days]
+        spark.createDataFrame(rows, REVIEW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        review_stream.run_windows_with_watermark(review_stream.review_stream(spark, landing), sink, checkpoint)
+
+    arrive(100, 100, 110)
+    arrive(100, 120)  # day 100 is final by now
+    arrive(130)
+    got = [(r.window_start.toordinal() - 719163, r.review_count) for r in review_stream.read_finalized_windows(spark, sink).collect()]
+    assert sorted(got) == [(100, 2), (110, 1), (120, 1)]
+
+
+def test_unreadable_results_are_an_error(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/sink")
+    with open(f"{scratch_dir}/sink/part-0.parquet", "w") as broken:
+        broken.write("not a table")
+    assert read_written(spark, f"{scratch_dir}/nothing") is None
+    with pytest.raises(Exception):
+        read_written(spark, f"{scratch_dir}/sink").collect()
