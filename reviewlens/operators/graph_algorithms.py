@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -91,7 +92,7 @@ def all_users(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each user with the least id in its undirected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -111,7 +112,9 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
     """
     users = _checkpoint(all_users(edges))
     links = _checkpoint(_symmetric(edges).select(F.col("src").alias("u"), F.col("dst").alias("v")))
-    for _ in range(max_iterations):
+    if links.isEmpty():
+        return users.select("user_id", F.col("user_id").alias("component"))
+    while True:
         around = links.groupBy("u").agg(F.min("v").alias("least"), F.count(F.lit(1)).alias("n"))
         centre_or_leaf = (F.col("least") > F.col("u")) | ((F.col("n") == 1) & (F.col("least") < F.col("u")))
         # The star check is gathered while the large-star step is written.
@@ -138,7 +141,6 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
             lowest.select(F.col("u").alias("a"), F.col("least").alias("b"))
         )
         links = _checkpoint(_both_ways(small))
-    raise RuntimeError("connected components did not converge")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -155,16 +157,14 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_iterations: int = 1000,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all users.
 
     Links are distinct (src, dst) pairs with both ends non-null, self-loops
-    included.  Iterates until every rank's relative error is provably below
-    ``tolerance``: the L1 error after a step is at most d/(1-d) times the
-    step's L1 change, and every rank of the fixed point is at least
-    ((1-d) + d * D)/N, where the fixed point's dangling mass D is at least
-    the current one minus that error.  Ranks sum to 1.
+    included.  Steps shrink by the damping factor d, so what all later steps
+    can still add is about d/(1-d) times the last one; iteration stops when
+    that is below ``tolerance`` of every user's own rank.  The test does not
+    depend on the number of users.  Ranks sum to 1.
     """
     links = (
         edges.select("src_user_id", "dst_user_id")
@@ -172,11 +172,11 @@ def pagerank(
         .distinct()
     )
     with _bucketed(links, "src_user_id") as bucketed:
-        return _pagerank_rounds(edges, bucketed, damping, tolerance, max_iterations)
+        return _pagerank_rounds(edges, bucketed, damping, tolerance)
 
 
 def _pagerank_rounds(
-    edges: DataFrame, links: DataFrame, damping: float, tolerance: float, max_iterations: int
+    edges: DataFrame, links: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
     out_links = links.groupBy(F.col("src_user_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("out_links")
@@ -190,7 +190,7 @@ def _pagerank_rounds(
         return nodes.select("user_id", F.lit(0.0).alias("rank"))
     ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(F.col("out_links") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         shares = ranks.where(F.col("out_links") > 0).select(
             F.col("user_id").alias("src_user_id"), (F.col("rank") / F.col("out_links")).alias("share")
         )
@@ -208,16 +208,13 @@ def _pagerank_rounds(
         )
         updated, stats = _checkpoint_observed(
             updated,
-            change=F.sum(F.abs(F.col("rank") - F.col("previous"))),
+            change=F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
             dangling=F.sum(F.when(F.col("out_links") == 0, F.col("rank"))),
         )
         ranks = updated.select("user_id", "out_links", "rank")
         dangling = stats["dangling"] or 0.0
-        error = damping / (1 - damping) * stats["change"]
-        least_rank = ((1 - damping) + damping * max(0.0, dangling - error)) / n
-        if error <= tolerance * least_rank:
+        if damping / (1 - damping) * stats["change"] <= tolerance:
             return ranks.select("user_id", "rank")
-    raise RuntimeError("pagerank did not converge")
 
 
 def _ordered_edges(edges: DataFrame) -> DataFrame:
@@ -263,7 +260,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def k_core(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def k_core(edges: DataFrame) -> DataFrame:
     """Core number of every user with an edge in the undirected simple graph.
 
     Distributed h-index iteration: every user starts at its degree and
@@ -273,14 +270,14 @@ def k_core(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     estimate), so a hub's neighbours are never gathered into one list.
     """
     with _bucketed(_symmetric(edges), "dst") as sym:
-        return _k_core_rounds(sym, max_iterations)
+        return _k_core_rounds(sym)
 
 
-def _k_core_rounds(sym: DataFrame, max_iterations: int) -> DataFrame:
+def _k_core_rounds(sym: DataFrame) -> DataFrame:
     estimate = _checkpoint(
         sym.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("core"))
     )
-    for _ in range(max_iterations):
+    while True:
         seen = sym.join(estimate.select(F.col("user_id").alias("dst"), F.col("core").alias("value")), "dst")
         histogram = seen.groupBy(F.col("src").alias("user_id"), "value").agg(
             F.count(F.lit(1)).alias("n")
@@ -302,7 +299,6 @@ def _k_core_rounds(sym: DataFrame, max_iterations: int) -> DataFrame:
         estimate = updated.select("user_id", "core")
         if not stats["changed"]:
             return estimate.select("user_id", F.col("core").cast("int").alias("core"))
-    raise RuntimeError("k-core did not converge")
 
 
 def busiest_source(edges: DataFrame) -> str | None:
@@ -318,7 +314,7 @@ def busiest_source(edges: DataFrame) -> str | None:
     return top[0]["src_user_id"] if top else None
 
 
-def hops_from_user(edges: DataFrame, source: str | None = None, max_iterations: int = 100_000) -> DataFrame:
+def hops_from_user(edges: DataFrame, source: str | None = None) -> DataFrame:
     """Least number of directed hops from ``source`` to every reachable user.
 
     Breadth-first search one frontier at a time; the default source is the
@@ -332,13 +328,13 @@ def hops_from_user(edges: DataFrame, source: str | None = None, max_iterations:
         return spark.createDataFrame([], schema)
     links = simple_edges(edges).select(F.col("src_user_id").alias("user_id"), F.col("dst_user_id").alias("next"))
     with _bucketed(links, "user_id") as bucketed:
-        return _search_rounds(spark, bucketed, source, schema, max_iterations)
+        return _search_rounds(spark, bucketed, source, schema)
 
 
-def _search_rounds(spark: SparkSession, links: DataFrame, source: str, schema: str, max_iterations: int) -> DataFrame:
+def _search_rounds(spark: SparkSession, links: DataFrame, source: str, schema: str) -> DataFrame:
     reached = _checkpoint(spark.createDataFrame([(source, 0)], schema))
     frontier = reached
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         candidates = frontier.select("user_id").join(links, "user_id").select(
             F.col("next").alias("user_id")
         ).distinct()
@@ -350,41 +346,54 @@ def _search_rounds(spark: SparkSession, links: DataFrame, source: str, schema: s
             return grown
         reached = grown
         frontier = grown.where(F.col("hops") == step)
-    raise RuntimeError("search did not finish")
 
 
-def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
-    """Communities by synchronous label propagation on the undirected graph.
+def label_propagation(edges: DataFrame) -> DataFrame:
+    """Communities by label propagation on the undirected graph.
 
-    Every user starts with its own id as label; each round it adopts the
-    label most common among its neighbours (ties: least label).  Stops early
-    when no label changes.  Users without neighbours keep their own label.
+    Every user starts with its own id as label and adopts the label most
+    common among itself and its neighbours (ties: least label).  Half of the
+    users, chosen by a hash of their id, move per round, so two friends cannot
+    swap labels for ever.  Stops when a round of both halves changes nothing or
+    a labelling comes back.  Users without neighbours keep their own label.
     """
     with _bucketed(_symmetric(edges), "dst") as sym:
-        return _label_rounds(edges, sym, iterations)
+        return _label_rounds(edges, sym)
 
 
-def _label_rounds(edges: DataFrame, sym: DataFrame, iterations: int) -> DataFrame:
+def _label_rounds(edges: DataFrame, sym: DataFrame) -> DataFrame:
     labels = _checkpoint(all_users(edges).select("user_id", F.col("user_id").alias("community")))
-    for _ in range(iterations):
+    if labels.isEmpty():
+        return labels
+    seen: set[tuple[int, int | None]] = set()
+    quiet = 0
+    for step in count():
+        own = labels.select("user_id", "community")
         votes = (
             sym.join(labels.select(F.col("user_id").alias("dst"), "community"), "dst")
-            .groupBy(F.col("src").alias("user_id"), "community")
+            .select(F.col("src").alias("user_id"), "community")
+            .unionByName(own)
+            .groupBy("user_id", "community")
             .agg(F.count(F.lit(1)).alias("votes"))
         )
         winner = votes.groupBy("user_id").agg(
             F.min_by("community", F.struct((-F.col("votes")).alias("v"), F.col("community").alias("c"))).alias("winner")
         )
-        updated = labels.join(winner, "user_id", "left").select(
+        moves = F.pmod(F.xxhash64("user_id"), F.lit(2)) == step % 2
+        updated = labels.join(winner, "user_id").select(
             "user_id",
-            F.coalesce("winner", "community").alias("community"),
-            (F.coalesce("winner", "community") != F.col("community")).alias("changed"),
+            F.when(moves, F.col("winner")).otherwise(F.col("community")).alias("community"),
+            (moves & (F.col("winner") != F.col("community"))).alias("changed"),
+        )
+        updated, stats = _checkpoint_observed(
+            updated, changed=F.max("changed"), labelling=F.bit_xor(F.xxhash64("user_id", "community"))
         )
-        updated, stats = _checkpoint_observed(updated, changed=F.max("changed"))
         labels = updated.select("user_id", "community")
-        if not stats["changed"]:
-            break
-    return labels
+        quiet = 0 if stats["changed"] else quiet + 1
+        state = (step % 2, stats["labelling"])
+        if quiet == 2 or (stats["changed"] and state in seen):
+            return labels
+        seen.add(state)
 
 
 def friend_co_reviews(edges: DataFrame, reviews: DataFrame) -> DataFrame:
