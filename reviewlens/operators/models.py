@@ -8,14 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import (
-    CountVectorizer,
-    OneHotEncoder,
-    RegexTokenizer,
-    StopWordsRemover,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -23,6 +16,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import category_list, decoded_text, null_if_missing, text_length
 from reviewlens.operators.ranking import global_positions
+from reviewlens.session import shared_dir
+
+#: Columns that listing traits are hashed into; a fixed number, however many values there are.
+PLACES = 4000
 
 
 def business_location_clusters(businesses: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
@@ -30,13 +27,9 @@ def business_location_clusters(businesses: DataFrame, k: int = 20, seed: int = 7
 
     Returns one row per cluster: its id, centre (mean latitude and longitude
     of its members) and number of listing rows.  Rows without both
-    coordinates, and the 0.0 placeholder positions, are left out.
+    coordinates are left out; 0.0 counts as a value, as it does for centroids.
     """
-    placed = businesses.where(
-        F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & ~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0))
-    )
+    placed = businesses.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(placed)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     assigned = model.transform(features)
@@ -52,16 +45,26 @@ def star_rating_model(businesses: DataFrame, reviews: DataFrame, holdout_every:
 
     Label: mean non-null stars per business id.  Held out: the 1st, 6th, 11th,
     ... labelled id in ascending order; the model is fitted on the others
-    only.  Features: categories (multi-hot), city, state and postal prefix
-    (one-hot), coordinates, and the business's review volume and mean
-    review length (aggregated per business before the join).
+    only.  Features: categories, city, state and postal code, taken from all
+    rows of the listing and hashed into ``PLACES`` columns so that no list of
+    their values is ever gathered, coordinates, and the business's review
+    volume and mean review length (aggregated per business before the join).
     """
+    traits = F.concat(
+        F.transform(F.coalesce(category_list("categories"), F.array().cast("array<string>")), lambda c: F.concat(F.lit("category "), c)),
+        F.transform(
+            F.array(
+                F.concat(F.lit("city "), null_if_missing("city")),
+                F.concat(F.lit("state "), null_if_missing("state")),
+                F.concat(F.lit("postal "), null_if_missing("postal_code")),
+                F.concat(F.lit("area "), F.substring(null_if_missing("postal_code"), 1, 3)),
+            ),
+            lambda t: t,
+        ),
+    )
     listing = businesses.groupBy("business_id").agg(
         F.avg("stars").alias("label"),
-        F.first(category_list("categories"), ignorenulls=True).alias("cats"),
-        F.first(null_if_missing("city"), ignorenulls=True).alias("city"),
-        F.first(null_if_missing("state"), ignorenulls=True).alias("state"),
-        F.first(F.substring(null_if_missing("postal_code"), 1, 3), ignorenulls=True).alias("postal"),
+        F.array_distinct(F.array_compact(F.flatten(F.collect_set(traits)))).alias("traits"),
         F.avg("latitude").alias("lat"),
         F.avg("longitude").alias("lon"),
     ).where(F.col("label").isNotNull())
@@ -74,10 +77,7 @@ def star_rating_model(businesses: DataFrame, reviews: DataFrame, holdout_every:
         .select(
             "business_id",
             "label",
-            F.coalesce("cats", F.array().cast("array<string>")).alias("cats"),
-            F.coalesce("city", F.lit("?")).alias("city"),
-            F.coalesce("state", F.lit("?")).alias("state"),
-            F.coalesce("postal", F.lit("?")).alias("postal"),
+            "traits",
             F.coalesce("lat", F.lit(0.0)).alias("lat"),
             F.coalesce("lon", F.lit(0.0)).alias("lon"),
             F.log1p(F.coalesce("n_reviews", F.lit(0))).alias("log_reviews"),
@@ -88,16 +88,9 @@ def star_rating_model(businesses: DataFrame, reviews: DataFrame, holdout_every:
     held_out = F.col("position") % holdout_every == 0
     train, test = data.where(~held_out), data.where(held_out)
     stages = [
-        CountVectorizer(inputCol="cats", outputCol="cat_vec", minDF=1.0, binary=True),
-        StringIndexer(inputCols=["city", "state", "postal"], outputCols=["city_i", "state_i", "postal_i"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["city_i", "state_i", "postal_i"], outputCols=["city_v", "state_v", "postal_v"],
-                      handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=["cat_vec", "city_v", "state_v", "postal_v", "lat", "lon", "log_reviews", "mean_length"],
-            outputCol="features",
-        ),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0),
+        HashingTF(inputCol="traits", outputCol="trait_vec", numFeatures=PLACES, binary=True),
+        VectorAssembler(inputCols=["trait_vec", "lat", "lon", "log_reviews", "mean_length"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, standardization=False),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test)
@@ -108,24 +101,26 @@ def star_rating_model(businesses: DataFrame, reviews: DataFrame, holdout_every:
     )
 
 
-def review_text_topics(reviews: DataFrame, topics: int = 10, vocabulary: int = 5000, seed: int = 7) -> DataFrame:
-    """Learn ``topics`` LDA topics from decoded review texts.
+def review_text_topics(reviews: DataFrame, topics: int = 10, word_columns: int = 1 << 15, seed: int = 7) -> DataFrame:
+    """Learn ``topics`` LDA topics from all decoded review texts.
 
-    Returns each review with its topic mixture (an array summing to 1) and
-    its dominant topic.  Reviews whose body does not decode get no row.
+    Returns each review with its topic mixture (an array summing to 1) and its
+    dominant topic.  Words are hashed into ``word_columns`` columns, so every
+    word counts and no vocabulary is gathered.  A text without words belongs to
+    all topics alike; a review whose body does not decode has a null mixture.
     """
-    texts = reviews.select("review_id", decoded_text("review_text").alias("text")).where(
-        F.col("text").isNotNull()
-    )
-    tokens = RegexTokenizer(inputCol="text", outputCol="raw_tokens", pattern=r"[^\p{L}\p{N}]+",
-                            minTokenLength=2).transform(texts)
-    tokens = StopWordsRemover(inputCol="raw_tokens", outputCol="tokens").transform(tokens)
-    counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary, minDF=2.0).fit(tokens)
-    vectors = counts.transform(tokens)
-    lda = LDA(k=topics, maxIter=10, seed=seed, optimizer="online", featuresCol="features",
-              topicDistributionCol="mixture")
-    model = lda.fit(vectors)
-    mixed = model.transform(vectors).select("review_id", vector_to_array("mixture").alias("topic_mixture"))
-    return mixed.withColumn(
+    shared_dir(reviews.sparkSession)
+    texts = reviews.select("review_id", decoded_text("review_text").alias("text"))
+    tokens = RegexTokenizer(inputCol="text", outputCol="raw_tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2)
+    known = StopWordsRemover(inputCol="raw_tokens", outputCol="tokens").transform(tokens.transform(texts.where(F.col("text").isNotNull())))
+    counted = HashingTF(inputCol="tokens", outputCol="features", numFeatures=word_columns).transform(known)
+    # Written once, because every learning pass reads the word counts again.
+    vectors = counted.select("review_id", "features", (F.size("tokens") > 0).alias("has_words")).checkpoint()
+    lda = LDA(k=topics, maxIter=10, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features", topicDistributionCol="mixture")
+    even = F.array_repeat(F.lit(1.0 / topics), topics)
+    mixture = F.when(F.col("has_words"), vector_to_array("mixture")).otherwise(even)
+    mixed = lda.fit(vectors.where("has_words")).transform(vectors).select("review_id", mixture.alias("topic_mixture"))
+    unread = texts.where(F.col("text").isNull()).select("review_id", F.lit(None).cast("array<double>").alias("topic_mixture"))
+    return mixed.unionByName(unread).withColumn(
         "dominant_topic", F.array_position("topic_mixture", F.array_max("topic_mixture")).cast("int") - 1
     )

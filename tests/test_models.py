@@ -32,8 +32,7 @@ def test_star_model_beats_the_mean(spark, data_root):
 
 def test_clusters_cover_placed_listings(spark, table_dir):
     listings = load(table_dir, "businesses")
-    placed = [b for b in listings if b["latitude"] is not None and b["longitude"] is not None
-              and not (b["latitude"] == 0.0 and b["longitude"] == 0.0)]
+    placed = [b for b in listings if b["latitude"] is not None and b["longitude"] is not None]
     got = rows_of(model_jobs.business_location_clusters(spark, table_dir))
     assert len(got) == 20
     assert sum(r[3] for r in got) == len(placed)
@@ -42,6 +41,9 @@ def test_clusters_cover_placed_listings(spark, table_dir):
 def test_topics_are_mixtures(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     got = rows_of(model_jobs.review_text_topics(spark, data_dir))
-    assert got
+    assert len(got) == len(load(data_dir, "reviews"))
     for _, mixture, dominant in got:
-        assert abs(sum(mixture) - 1.0) < 1e-6 and mixture[dominant] == max(mixture)
+        if mixture is None:
+            assert dominant is None
+        else:
+            assert abs(sum(mixture) - 1.0) < 1e-6 and mixture[dominant] == max(mixture)
