@@ -34,10 +34,12 @@ def business_reviews(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def orphan_reviews(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews whose business id is null or matches no listing."""
-    known = businesses.select("business_id").where(F.col("business_id").isNotNull()).distinct()
-    return reviews.select("review_id", "user_id", "business_id").join(
-        known, "business_id", "left_anti"
-    ).select("review_id", "user_id", "business_id")
+    # Both sides come straight from a shuffle, so the busiest listing's
+    # reviews can be split over tasks; null ids need no join at all.
+    known = businesses.select("business_id").where(F.col("business_id").isNotNull())
+    rows = reviews.select("review_id", "user_id", "business_id")
+    unmatched = rows.where(F.col("business_id").isNotNull()).join(known, "business_id", "left_anti")
+    return unmatched.select("review_id", "user_id", "business_id").unionByName(rows.where(F.col("business_id").isNull()))
 
 
 def businesses_without_reviews(businesses: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ per-file counts aggregate.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -302,10 +304,10 @@ def load_landing_batch(spark: SparkSession, raw: DataFrame, output_dir: str) ->
     The batch is parsed once into a staging table under ``output_dir``; the
     typed ``businesses``, ``reviews`` and ``friendships`` tables and the
     ``quarantine`` table are then appended from it, and the counts are read
-    from it.  The staging folder must not exist yet, so a batch is loaded
-    once per output folder (the streaming loader tracks files itself).
+    from it.  Every call stages under a name of its own, so further batches can
+    be appended to the same output folder.
     """
-    staging = f"{output_dir}/_staging"
+    staging = f"{output_dir}/_staging/{uuid.uuid4().hex}"
     classified = classify_lines(raw).where(F.col("dataset_name").isin(*LAYOUTS))
     (
         classified.select("dataset_name", "file_name", "line_no", "line", "is_data", "fields", "reason")

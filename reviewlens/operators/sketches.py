@@ -69,7 +69,11 @@ def approx_review_length_quantiles(
 def sample_reviews(reviews: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    Rows come back unchanged, each at most as often as stored.  The same seed
-    over the same files gives the same rows.
+    Rows come back unchanged, each at most as often as stored.  A row is
+    chosen by a hash of the seed, its file's name and its place in the file,
+    so the same seed and files give the same rows however the files are split
+    into tasks.  ``reviews`` must be read from Parquet files.
     """
-    return reviews.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1 << 40
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return reviews.where(F.pmod(place, F.lit(steps)) < F.lit(round(fraction * steps)))

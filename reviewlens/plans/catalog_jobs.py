@@ -58,5 +58,6 @@ def write_delimited(
 ) -> DataFrame:
     """Write the reviews with a chosen separator, quoting every field, replacing the folder, and read them back."""
     path = output_dir or work_dir(spark, "reviews-delimited")
-    files.write_delimited(reviews(spark, data_dir), path, sep=sep, quote=quote, mode="overwrite")
-    return files.read_delimited(spark, path, REVIEW_SCHEMA, sep=sep, quote=quote)
+    marker = files.new_null_marker()
+    files.write_delimited(reviews(spark, data_dir), path, sep=sep, quote=quote, mode="overwrite", null_value=marker)
+    return files.read_delimited(spark, path, REVIEW_SCHEMA, sep=sep, quote=quote, null_value=marker)

@@ -11,18 +11,23 @@ parses multi-line records).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 QUOTE = '"'
-# Read-side null marker.  The writers emit null as an empty unquoted field and
-# the empty string as "".  The CSV parser reports an unquoted empty field as
-# the reader's null marker, so a marker other than "" keeps the two apart; a
-# text consisting of exactly this one character would read back as null.
-_READ_NULL = "\u0000"
+#: Stands for null in files with every field quoted, unless the caller names
+#: another marker; a text that equals it would read back as null.
+QUOTED_NULL = "\u0000"
+
 
+def new_null_marker() -> str:
+    """A text that no value equals, to stand for null in one set of files."""
+    return f"null-{uuid.uuid4().hex}"
 
-def _writer_options(sep: str, quote: str, quote_all: bool) -> dict[str, str]:
+
+def _writer_options(sep: str, quote: str, quote_all: bool, null_value: str | None = None) -> dict[str, str]:
     options = {
         "sep": sep,
         "quote": quote,
@@ -35,11 +40,11 @@ def _writer_options(sep: str, quote: str, quote_all: bool) -> dict[str, str]:
     if quote_all:
         # Quoting every field would also quote an empty null; the marker keeps
         # null apart from the empty string.
-        options["nullValue"] = _READ_NULL
+        options["nullValue"] = QUOTED_NULL if null_value is None else null_value
     return options
 
 
-def _reader_options(sep: str, quote: str, null_value: str | None) -> dict[str, str]:
+def _reader_options(sep: str, quote: str, null_value: str) -> dict[str, str]:
     options = {
         "sep": sep,
         "quote": quote,
@@ -51,7 +56,7 @@ def _reader_options(sep: str, quote: str, null_value: str | None) -> dict[str, s
         "mode": "PERMISSIVE",
         "encoding": "UTF-8",
     }
-    options["nullValue"] = _READ_NULL if null_value is None else null_value
+    options["nullValue"] = null_value
     options["emptyValue"] = ""
     return options
 
@@ -72,7 +77,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with a declared schema."""
-    return spark.read.schema(schema).options(**_reader_options(",", QUOTE, None)).csv(path)
+    return spark.read.schema(schema).options(**_reader_options(",", QUOTE, new_null_marker())).csv(path)
 
 
 def effective_separator(sep: str) -> str:
@@ -87,14 +92,16 @@ def write_delimited(
     quote: str | None = QUOTE,
     header: bool = True,
     mode: str = "errorifexists",
+    null_value: str | None = None,
 ) -> None:
     """Write ``df`` to the folder ``path`` as ``sep``-separated part files.
 
     When ``quote`` is given every field is enclosed in it and inner quotes
     are doubled; otherwise only fields that need it are quoted with ``"``.
-    ``mode`` is as for ``write_csv``.
+    ``mode`` is as for ``write_csv``.  Give a ``new_null_marker()`` as
+    ``null_value`` here and to ``read_delimited`` to get back any text exactly.
     """
-    options = _writer_options(effective_separator(sep), quote or QUOTE, quote is not None)
+    options = _writer_options(effective_separator(sep), quote or QUOTE, quote is not None, null_value)
     df.write.mode(mode).options(**options).option(
         "header", "true" if header else "false"
     ).csv(path)
@@ -114,6 +121,9 @@ def read_delimited(
     and malformed values become null; without it every column is text named
     after the header.  ``null_value="NULL"`` reads the text ``NULL`` as null.
     """
+    if null_value is None:
+        # An unquoted empty field is reported as the marker, whatever that is.
+        null_value = new_null_marker() if quote is None else QUOTED_NULL
     reader = spark.read.options(**_reader_options(effective_separator(sep), quote or QUOTE, null_value))
     if schema is not None:
         reader = reader.schema(schema)
