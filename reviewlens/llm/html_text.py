@@ -178,6 +178,12 @@ def _blocks(element: _Element, out: list[str]) -> list[str]:
 _END = _Element("end", None)
 
 
+def _within(inner: _Element | None, outer: _Element) -> bool:
+    while inner and inner is not outer:
+        inner = inner.parent
+    return inner is outer
+
+
 def main_text(page: str) -> str:
     """The article text of a page; the whole visible text if nothing reads like an article."""
     root = _parse(page)
@@ -200,11 +206,11 @@ def main_text(page: str) -> str:
     best = max(order, key=lambda e: e.points * (1 - e.linked / max(1, e.size)))
     if best.points <= 0:
         return " ".join(_blocks(root, []))
-    around = best
-    while around:  # an element that says it is the article is taken whole
-        if around.tag in ("article", "main"):
-            return " ".join(_blocks(around, []))
-        around = around.parent
+    named = [e for e in order if e.tag in ("article", "main")]
+    # An element that says it is the article is taken whole if it holds the best one or most of its text.
+    for article in sorted(named, key=lambda e: e.size):
+        if _within(best, article) or _within(article, best) and 2 * article.size > best.size:
+            return " ".join(_blocks(article, []))
     if not best.parent:
         return " ".join(_blocks(best, []))
     out: list[str] = []
