@@ -29,12 +29,18 @@ def approx_distinct_reviewers(reviews: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def approx_reviewers_per_business(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per non-null business id."""
+def approx_reviewers_per_business(reviews: DataFrame, log2_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per non-null business id.
+
+    These sketches list the few users of a small group as they are and only
+    grow to ``2 ** log2_size`` counters for large groups, so most businesses
+    send a few bytes through the shuffle.
+    """
     return (
         reviews.where(F.col("business_id").isNotNull())
         .groupBy("business_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("reviewer_estimate"))
+        .agg(F.hll_sketch_agg("user_id", log2_size).alias("sketch"))
+        .select("business_id", F.hll_sketch_estimate("sketch").cast("double").alias("reviewer_estimate"))
     )
 
 

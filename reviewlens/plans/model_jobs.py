@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import models
-from reviewlens.sources.tables import businesses, reviews_for_text
+from reviewlens.sources.tables import businesses, reviews
 
 
 def star_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted mean stars of held-out listings."""
-    return models.star_rating_model(businesses(spark, data_dir), reviews_for_text(spark, data_dir))
+    return models.star_rating_model(businesses(spark, data_dir), reviews(spark, data_dir))
 
 
 def business_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,4 +20,4 @@ def business_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic mixture of every decodable review."""
-    return models.review_text_topics(reviews_for_text(spark, data_dir))
+    return models.review_text_topics(reviews(spark, data_dir))

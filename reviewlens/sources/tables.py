@@ -79,22 +79,3 @@ def friendships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_lines")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    A small table stored as one large row group is read by one task; jobs
-    that spend CPU per row (decoding review bodies) then run on one core.
-    Large inputs arrive in many splits and are returned unchanged, so no
-    shuffle is added where parallelism already exists.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def reviews_for_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews table prepared for per-row text decoding."""
-    return spread(reviews(spark, data_dir))
