@@ -145,12 +145,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     """Distinct (u, v) links in both directions from (a, b) pairs, self-links dropped."""
-    one = pairs.where(F.col("a") != F.col("b"))
-    return (
-        one.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        .unionByName(one.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        .distinct()
-    )
+    both = F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")))
+    return pairs.where(F.col("a") != F.col("b")).select(F.inline(both)).distinct()
 
 
 def pagerank(
