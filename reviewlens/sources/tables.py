@@ -37,6 +37,13 @@ REVIEW_SCHEMA = T.StructType(
     ]
 )
 
+REVIEW_RATING_SCHEMA = T.StructType(
+    [
+        T.StructField("review_id", T.StringType()),
+        T.StructField("stars", T.IntegerType()),
+    ]
+)
+
 FRIENDSHIP_SCHEMA = T.StructType(
     [
         T.StructField("src_user_id", T.StringType()),
@@ -55,6 +62,7 @@ RAW_LINE_SCHEMA = T.StructType(
 SCHEMAS = {
     "businesses": BUSINESS_SCHEMA,
     "reviews": REVIEW_SCHEMA,
+    "review_ratings": REVIEW_RATING_SCHEMA,
     "friendships": FRIENDSHIP_SCHEMA,
     "raw_lines": RAW_LINE_SCHEMA,
 }
@@ -73,6 +81,10 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
+def review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "review_ratings")
+
+
 def friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "friendships")
 
