@@ -29,7 +29,7 @@ CROWDED = 5_000
 
 
 def _runs(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the runs of windows that share an anchor: ``anchor, id, content, start, windows``.
+    """Per document, the runs of windows that share an anchor: ``anchor, id, start, windows``.
 
     The anchor of a window is its word sequence of ``ANCHOR`` words with the
     least hash, so equal windows have equal anchors wherever they stand.
@@ -38,7 +38,7 @@ def _runs(texts: DataFrame, window: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids, content = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "content"))
+            ids = batch.column("id").to_numpy()
             for at, part in text_slices(batch.column("text")):
                 words = find_words(part, SPACED)
                 hashes = words.hashes()
@@ -57,19 +57,20 @@ def _runs(texts: DataFrame, window: int) -> DataFrame:
                     [
                         pa.array(key[new].view(np.int64)),
                         pa.array(ids[at + text]),
-                        pa.array(content[at + text]),
                         pa.array((place[new] - words.first[text]).astype(np.int32)),
                         pa.array(np.diff(np.r_[new, len(key)]).astype(np.int32)),
                     ],
-                    names=["anchor", "id", "content", "start", "windows"],
+                    names=["anchor", "id", "start", "windows"],
                 )
 
-    return texts.mapInArrow(run, "anchor long, id long, content long, start int, windows int")
+    return texts.mapInArrow(run, "anchor long, id long, start int, windows int")
 
 
-def _passages(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The words of each run, to be matched in the shard of its anchor."""
+def _passages(texts: DataFrame, runs: DataFrame, whole: DataFrame, window: int) -> DataFrame:
+    """The words of each run, to be matched in the shard of its anchor; none for the ``whole`` copies."""
     places = runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("runs"))
+    # An outer join, because an anti join would be moved ahead and shuffle all runs once more.
+    places = places.join(whole, "id", "left").where(F.col("copy").isNull()).drop("copy")
 
     def run(batches):
         for batch in batches:
@@ -91,7 +92,7 @@ def _passages(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "id", "start", "words"])
 
-    joined = texts.select("id", "text").join(places, "id").select("id", "text", "runs")
+    joined = texts.join(places, "id").select("id", "text", "runs")
     return joined.mapInArrow(run, "shard long, id long, start int, words binary")
 
 
@@ -202,15 +203,15 @@ def remove_known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    hashed = texts.where(F.col("id").isNotNull()).withColumn("content", F.xxhash64("text", F.length("text")))
+    named = texts.where(F.col("id").isNotNull())
+    hashed = named.select("id", F.xxhash64("text", F.length("text")).alias("content"))
     # Whole copies need no automaton: their first document has every passage.
     firsts = hashed.groupBy("content").agg(F.min("id").alias("first")).checkpoint()
-    copies = hashed.select("id", "content").join(firsts, "content").where("id > first").select("id").distinct().checkpoint()
-    runs = _runs(hashed, window)
-    shared = runs.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count(F.lit(1)).alias("places"))
+    whole = hashed.join(firsts, "content").where("id > first").select("id", F.lit(True).alias("copy")).distinct().checkpoint()
+    runs = _runs(named, window)
+    shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("places"))
     shared = shared.where("low < high").select("anchor", (F.col("places") > CROWDED).alias("crowded")).checkpoint()
-    wanted = runs.drop("content").join(shared, "anchor").join(copies, "id", "left_anti")
-    passages = _passages(texts, wanted, window)
+    passages = _passages(named, runs.join(shared, "anchor"), whole, window)
 
     def match(batches):
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
@@ -224,8 +225,10 @@ def remove_known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     spans = passages.repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(match, "id long, begin int, end int")
     spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
-    whole = copies.select("id", F.lit(True).alias("copy"))
-    found = texts.join(spans.join(whole, "id", "full_outer"), "id", "left")
+    # The same rows with the same key as for the passages, so Spark shuffles the texts once for both.
+    found = named.join(spans.join(whole, "id", "full_outer"), "id", "left").select("id", "text", "spans", "copy")
+    nameless = texts.where(F.col("id").isNull()).select("id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"), F.lit(None).cast("boolean").alias("copy"))
+    found = found.unionByName(nameless)
     return _without_spans(found, window).select(F.col("id").alias(id_col), "n_words", "n_removed", "kept")
 
 
