@@ -38,15 +38,19 @@ _INLINE = {
 #: An open one ends when another of its group, or a block for ``p``, begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _OWNER = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
-#: Words in a class, id or role that mark other matter.
+#: A class, id or role that begins or ends with one of these marks other matter.
 _OTHER = {
     "ad", "ads", "advert", "advertisement", "adverts", "advertising", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies",
     "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
     "recommended", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 _COMMENTS = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+#: A name of only these words marks the article.
 _CONTENT = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 
+#: Names that begin so, like "has-sidebar", tell about the surroundings.
+_ABOUT = {"has", "is", "no", "with", "without"}
+
 
 class _Element:
     __slots__ = ("children", "commas", "linked", "own", "parent", "points", "size", "tag")
@@ -65,8 +69,13 @@ def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    names = {w.lower() for found in _NAMES.findall(attributes) for w in _WORD.findall("".join(found))}
-    return bool(names & _COMMENTS) or bool(names & _OTHER) and not names & _CONTENT and tag not in ("article", "main")
+    names = [[w.lower() for w in _WORD.findall(n)] for found in _NAMES.findall(attributes) for n in "".join(found).split()]
+    names = [n for n in names if n and n[0] not in _ABOUT]
+    if any(n[0] in _COMMENTS or n[-1] in _COMMENTS for n in names):
+        return True
+    if tag in ("article", "main") or any(_CONTENT.issuperset(n) for n in names):
+        return False  # such as "post-body", whatever else the layout adds
+    return any(n[0] in _OTHER or n[-1] in _OTHER for n in names)
 
 
 def _parse(page: str) -> _Element:

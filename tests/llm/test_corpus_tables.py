@@ -62,6 +62,10 @@ def test_article_text():
       <div id="comments"><p>{text}</p></div><aside>{text}</aside><footer>no</footer>"""
     assert main_text(page) == f"Head {text} Two & three four five six"
     assert main_text(f"<main><section><p>{text}</section><section><p>short</section></main><p>{text}") == f"{text} short"
+    for name in ("main-menu", "ad-slot", "article-comments", "related-posts", "cookieNotice", "post-footer", "sidebar", "comment content"):
+        assert main_text(f'<div><p>{text}</p><div class="box {name}"><p>{text}</p></div></div>') == text
+    for name in ("content with-sidebar", "sidebar-left post-body", "has-comments", "story"):
+        assert main_text(f'<div class="{name}"><p>{text}</p></div>') == text
     assert main_text("just text &lt;here") == "just text <here"
 
 
