@@ -35,7 +35,15 @@ _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
     "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
-#: An open one ends when another of its group, or a block for ``p``, begins.
+#: Inline tags that reach into the next block until their own end tag.
+_STYLES = {"a", "b", "big", "code", "em", "font", "i", "s", "small", "strike", "strong", "tt", "u"}
+#: An open ``p`` ends where one of these begins.
+_BLOCKS = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+    "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre",
+    "search", "section", "summary", "table", "ul",
+}
+#: An open one ends when another of its group begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _OWNER = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 #: A class, id or role that begins or ends with one of these marks other matter.
@@ -53,10 +61,12 @@ _ABOUT = {"has", "is", "no", "with", "without"}
 
 
 class _Element:
-    __slots__ = ("children", "commas", "linked", "own", "parent", "points", "size", "tag")
+    __slots__ = ("children", "commas", "dropped", "linked", "links", "out", "own", "parent", "points", "size", "tag")
 
-    def __init__(self, tag: str, parent: _Element | None):
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, links: int = 0):
         self.tag, self.parent = tag, parent
+        self.dropped, self.links = dropped, links  # links: those open around it
+        self.out = dropped or parent is not None and parent.out
         self.children: list[_Element | str] = []
         self.points = 0.0
         self.size = self.linked = self.own = self.commas = 0
@@ -79,21 +89,34 @@ def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def _parse(page: str) -> _Element:
-    """The tree of a page without dropped elements; inline tags leave only their text."""
+    """The tree of a page; inline tags leave only their text.
+
+    Dropped elements begin and end by the same rules as all others, but their
+    parents do not list them.
+    """
     root = here = _Element("root", None)
-    skipped = 0  # open elements inside a dropped one, itself included
-    dropped = ""
     links = at = 0
     raw = ""
     opened: Counter[str] = Counter()
 
-    def close(element: _Element) -> None:
-        """End this element and all inside it."""
+    def begin(tag: str, dropped: bool) -> None:
         nonlocal here, links
+        child = _Element(tag, here, dropped, links)
+        if not child.out:
+            here.children.append(child)
+        here, links = child, 0
+        opened[tag] += 1
+
+    def close(element: _Element) -> list[_Element]:
+        """End this element and all inside it; returns those inside, the outermost first."""
+        nonlocal here, links
+        inside = []
         while here is not element.parent:
             opened[here.tag] -= 1
+            inside.append(here)
             here = here.parent
-        links = 0
+        links = element.links if element.dropped else 0
+        return inside[-2::-1]
 
     def nearest(tags: set[str]) -> _Element:
         """The innermost open element with one of these tags, or else the root."""
@@ -102,6 +125,21 @@ def _parse(page: str) -> _Element:
             node = node.parent
         return node
 
+    def end_paragraph() -> None:
+        styles: dict[str, bool] = {}
+        for element in close(nearest({"p"})):
+            if element.tag in _STYLES:
+                styles.setdefault(element.tag, element.dropped)
+        for tag, dropped in styles.items():
+            begin(tag, dropped)
+
+    def end_inline(tag: str) -> None:
+        """End a dropped inline element; blocks that began inside it go on without it."""
+        if tag in _STYLES or nearest({tag} | _BLOCKS | _OWNER.keys()).tag == tag:
+            for element in close(nearest({tag})):
+                if element.tag in _STYLES or element.tag not in _INLINE:
+                    begin(element.tag, element.dropped)
+
     def text(piece: str) -> None:
         piece = html.unescape(piece)
         if piece:
@@ -116,31 +154,29 @@ def _parse(page: str) -> _Element:
             if m[1] and m[2].lower() == raw:
                 raw, at = "", m.end()
             continue
-        if not skipped and m.start() > at:
+        if not here.out and m.start() > at:
             text(page[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
         tag, closing = m[2].lower(), bool(m[1])
-        if skipped:
-            if tag == dropped:
-                skipped += -1 if closing else 1
-            elif tag in _RAW and not closing:
-                raw = tag
-            continue
+        if not closing and tag in _BLOCKS and opened["p"]:
+            end_paragraph()
+        elif not closing and tag == "a" and opened["a"]:
+            end_inline("a")
         if tag in _RAW:
             raw = "" if closing else tag
         elif tag in _EMPTY:
             if tag in ("br", "hr"):
                 here.children.append(" ")
-        elif tag in _INLINE and (closing or not _dropped(tag, m[3], True)):
+        elif tag in _INLINE and not opened[tag] and (closing or here.out or not _dropped(tag, m[3], True)):
             links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
         elif closing:
-            if opened[tag]:
+            if opened[tag] and tag in _INLINE:
+                end_inline(tag)
+            elif opened[tag]:
                 close(nearest({tag}))
         else:
-            if opened["p"]:
-                close(nearest({"p"}))
             group = _SIBLINGS.get(tag, ())
             if any(opened[t] for t in group):
                 node = nearest(group | _OWNER[tag])
@@ -148,14 +184,8 @@ def _parse(page: str) -> _Element:
                     close(node)
                     if tag == "tr" and here.tag == "tr":
                         close(here)
-            if _dropped(tag, m[3], opened["article"] + opened["main"] > 0):
-                skipped, dropped = 1, tag
-                continue
-            child = _Element(tag, here)
-            here.children.append(child)
-            here, links = child, 0
-            opened[tag] += 1
-    if not raw and not skipped:
+            begin(tag, _dropped(tag, m[3], opened["article"] + opened["main"] > 0))
+    if not raw and not here.out:
         text(page[at:])
     return root
 

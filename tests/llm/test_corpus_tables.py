@@ -69,6 +69,19 @@ def test_article_text():
     assert main_text("just text &lt;here") == "just text <here"
 
 
+def test_other_matter_without_end_tag():
+    text = "Words enough to count, with commas, and an end."
+    assert main_text(f'<article><p>{text}<p class="ad">no<p>{text}</article>') == f"{text} {text}"
+    assert main_text(f'<article><ul><li class="share">no<li>five</ul><p>{text}</article>') == f"five {text}"
+    assert main_text(f'<article><ul><li>five<li class="share">no</ul><p>{text}</article>') == f"five {text}"
+    assert main_text(f'<article><div><div class="ad">no</article><p>{text}') == text
+    assert main_text(f'<article><p><span class="share">no<p>{text}</article>') == text
+    # What does end such an element is its own end tag, not one inside it.
+    assert main_text(f'<article><p>{text} <span class="ad">no <span>no</span> no</span> six</article>') == f"{text} six"
+    assert main_text(f'<article><p class="ad">no <button>no</button> no</p><p>{text}</article>') == text
+    assert main_text(f'<article><p><a class="ad"><div>no</div></a></p><p>{text}</article>') == text
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 20_000 + "deep"), (4, "<p>open <b"), (4, "</p></div>x")]
     got = extract_text(spark.createDataFrame(rows, "page_id int, html string").withColumn("text", F.lit(5))).collect()
