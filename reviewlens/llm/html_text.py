@@ -4,7 +4,8 @@ Every paragraph gives points for its length and its commas to the elements
 around it, fewer the farther out they are.  The element with the most points,
 after a discount for text inside links, holds the article; its siblings stay if
 they read like text too.  Elements that their tag or name marks as something
-else (menus, adverts, comments ...) take no part.
+else (menus, adverts, comments ...) take no part, nor do forms, except one that
+the whole article lies in.
 """
 
 from __future__ import annotations
@@ -22,15 +23,15 @@ from reviewlens.llm.batches import add_columns
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+>|[^>]*(?:>|\Z))""", re.S
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/?>|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 #: Their content is not markup and never shown.
 _RAW = {"script", "style", "template", "textarea", "title", "noscript", "iframe", "svg", "math", "object"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Never part of an article.
-_ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "label", "fieldset"}
+_ASIDE = {"nav", "footer", "aside", "button", "select", "menu", "dialog", "head", "label", "fieldset"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
     "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
@@ -61,7 +62,7 @@ _ABOUT = {"has", "is", "no", "with", "without"}
 
 
 class _Element:
-    __slots__ = ("children", "commas", "dropped", "linked", "links", "out", "own", "parent", "points", "size", "tag")
+    __slots__ = ("children", "commas", "dropped", "linked", "links", "out", "own", "own_linked", "parent", "points", "size", "tag")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, links: int = 0):
         self.tag, self.parent = tag, parent
@@ -69,7 +70,7 @@ class _Element:
         self.out = dropped or parent is not None and parent.out
         self.children: list[_Element | str] = []
         self.points = 0.0
-        self.size = self.linked = self.own = self.commas = 0
+        self.size = self.linked = self.own = self.own_linked = self.commas = 0
 
 
 def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
@@ -77,9 +78,10 @@ def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes.strip(" />") or tag in ("html", "body"):
         return False
-    if _HIDDEN.search(attributes):
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true" or _UNSHOWN.search(values.get("style", "")):
         return True
-    names = [[w.lower() for w in _WORD.findall(n)] for found in _NAMES.findall(attributes) for n in "".join(found).split()]
+    names = [[w.lower() for w in _WORD.findall(n)] for key in ("class", "id", "role") for n in values.get(key, "").split()]
     names = [n for n in names if n and n[0] not in _ABOUT]
     if any(n[0] in _COMMENTS or n[-1] in _COMMENTS for n in names):
         return True
@@ -147,7 +149,7 @@ def _parse(page: str) -> _Element:
             length = len(piece) if piece.strip() else 0
             here.own += length
             here.commas += piece.count(",") + piece.count("，") + piece.count("、")
-            here.linked += length if links else 0
+            here.own_linked += length if links else 0
 
     for m in _TOKEN.finditer(page):
         if raw:
@@ -176,7 +178,7 @@ def _parse(page: str) -> _Element:
                 end_inline(tag)
             elif opened[tag]:
                 close(nearest({tag}))
-        else:
+        elif tag != "form" or not opened["form"]:  # forms do not nest
             group = _SIBLINGS.get(tag, ())
             if any(opened[t] for t in group):
                 node = nearest(group | _OWNER[tag])
@@ -223,12 +225,12 @@ def _within(inner: _Element | None, outer: _Element) -> bool:
     return inner is outer
 
 
-def main_text(page: str) -> str:
-    """The article text of a page; the whole visible text if nothing reads like an article."""
-    root = _parse(page)
+def _scored(root: _Element) -> tuple[_Element, list[_Element]]:
+    """The element with the most points, and all elements, parents first."""
     order, todo = [], [root]
     while todo:
         element = todo.pop()
+        element.points, element.size, element.linked = 0.0, 0, element.own_linked
         order.append(element)
         todo += [c for c in element.children if isinstance(c, _Element)]
     for element in reversed(order):  # children come before their parents
@@ -242,7 +244,23 @@ def main_text(page: str) -> str:
             while around and share > 0.2:
                 around.points += points * share
                 around, share = around.parent, share / 2
-    best = max(order, key=lambda e: e.points * (1 - e.linked / max(1, e.size)))
+    return max(order, key=lambda e: e.points * (1 - e.linked / max(1, e.size))), order
+
+
+def main_text(page: str) -> str:
+    """The article text of a page; the whole visible text if nothing reads like an article."""
+    root = _parse(page)
+    best, order = _scored(root)
+    while best.points > 0:
+        holder: _Element | None = best
+        while holder and holder.tag != "form":
+            holder = holder.parent
+        forms = [e for e in order if e.tag == "form" and e is not holder and e.children]
+        if not forms:
+            break
+        for form in forms:
+            form.children, form.own, form.own_linked, form.commas = [], 0, 0, 0
+        best, order = _scored(root)
     if best.points <= 0:
         return " ".join(_blocks(root, []))
     named = [e for e in order if e.tag in ("article", "main")]

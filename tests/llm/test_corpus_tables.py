@@ -82,6 +82,17 @@ def test_other_matter_without_end_tag():
     assert main_text(f'<article><p><a class="ad"><div>no</div></a></p><p>{text}</article>') == text
 
 
+def test_only_hidden_elements_and_side_forms_are_left_out():
+    text = "Words enough to count, with commas, and an end."
+    for shown in ('data-title="A hidden gem"', 'class="x hidden md:block"', "title='display: none'", 'data-id="ad"', "data-hidden"):
+        assert main_text(f"<article {shown}><p>{text}</article>") == text
+    for unshown in ("hidden", 'class="x" HIDDEN=""', "aria-hidden=true", 'style="color: red; display: none"'):
+        assert main_text(f"<article><p>{text}</p><div {unshown}>no</div></article>") == text
+    assert main_text(f'<body><form action="/"><nav>no</nav><div><p>{text}</p><form>six</form></div></form></body>') == f"{text} six"
+    assert main_text(f"<body><form><p>no, not a search that has some words</form><div><p>{text}<p>{text}</div><form>no</form>") == f"{text} {text}"
+    assert main_text("<form>short</form>") == "short"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 20_000 + "deep"), (4, "<p>open <b"), (4, "</p></div>x")]
     got = extract_text(spark.createDataFrame(rows, "page_id int, html string").withColumn("text", F.lit(5))).collect()
