@@ -19,6 +19,8 @@ from reviewlens.operators.ranking import top_k_per_group
 
 #: Queries searched for in one pass over the vectors; more take more passes.
 PASS_QUERIES = 4096
+#: Vectors whose best matches give every search its first lower bound.
+BOUND_ROWS = 4096
 LEAF = 128
 
 
@@ -134,10 +136,13 @@ def top_matches(
     exact up to 2^53.  Equal scores go to the smaller id.  A query does not
     match rows with its own id, and only vectors of its own length.  Vectors
     that are null, empty or hold a null or infinite component take no part, nor
-    do rows with a null id.  Every copy of a repeated row counts.
+    do rows with a null id.  Every copy of a repeated row counts.  ``vectors``
+    must hold the same rows whenever it is computed.
     """
     rows = whole_vectors(vectors, id_col, vector_col, scale)
-    found = [_matches(rows, part, k) for part in _passes(whole_vectors(queries, id_col, vector_col, scale), pass_queries)]
+    some = next(_passes(rows.limit(BOUND_ROWS), BOUND_ROWS), {})
+    trees = {d: Tree(ids, x) for d, (ids, x) in some.items()}
+    found = [_matches(rows, part, k, trees) for part in _passes(whole_vectors(queries, id_col, vector_col, scale), pass_queries)]
     out = found[0] if found else vectors.sparkSession.createDataFrame([], "query_id long, match long, score long")
     for more in found[1:]:
         out = out.unionByName(more)
@@ -145,13 +150,14 @@ def top_matches(
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), F.col("match").alias(id_col), "score")
 
 
-def _matches(rows: DataFrame, queries: dict, k: int) -> DataFrame:
+def _matches(rows: DataFrame, queries: dict, k: int, some: dict[int, Tree]) -> DataFrame:
     """Each task's best matches for one pass of queries."""
     floors = {}
     for d, (ids, x) in queries.items():
-        # The k-th best match among the queries themselves bounds the final one from below.
+        # The k-th best match among some of the vectors bounds the final one from below.
         best = Best(ids, x, k)
-        best.search(Tree(ids, x))
+        if d in some:
+            best.search(some[d])
         floors[d] = best.score[:, -1]
     sent = rows.sparkSession.sparkContext.broadcast((queries, floors))
 

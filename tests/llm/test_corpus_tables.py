@@ -34,6 +34,21 @@ def test_top_matches(spark):
     assert top_matches(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_top_matches_of_other_vectors(spark):
+    rng = random.Random(3)
+    rows = [(i, [rng.uniform(-1, 1) for _ in range(8)]) for i in range(300)]
+    # Longer than all vectors, so they match each other better than any of those.
+    asked = [(10_000 + i, [rng.uniform(5, 9) for _ in range(8)]) for i in range(40)] + [(7, [9.0] * 8), (20_000, [1.0])]
+    vectors, queries = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (rows, asked))
+    whole = {i: np.floor(np.array(v) * 1024) for i, v in rows}
+    expected = set()
+    for q, v in asked[:-1]:
+        scores = sorted((-int(np.floor(np.array(v) * 1024) @ x), i) for i, x in whole.items() if i != q)
+        expected |= {(q, n, i, -s) for n, (s, i) in enumerate(scores[:10], 1)}
+    for at_once in (15, 4096):
+        assert {tuple(r) for r in top_matches(vectors, queries, pass_queries=at_once).collect()} == expected
+
+
 def test_shards_are_even_and_gapless(spark):
     df = spark.range(1001).select(F.col("id"), F.lit("mine").alias("slot")).repartition(7).checkpoint()
     for rows_per_block in (10, 50_000):
