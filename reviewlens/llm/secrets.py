@@ -32,8 +32,6 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 FIT_FINDINGS = 1500
 #: Of the findings kept aside, the threshold must still catch this share.
 RECALL = 0.95
-#: Calibrated chance below which a token is left alone whatever the findings suggest.
-SURE = 0.9
 
 CONTEXT, PIECE = 16, 64
 _MIXED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -150,7 +148,7 @@ class SecretModel:
         model.scale = _calibrate(raw, target)
         scores = np.sort(model.score(test)[target > 0])
         # The highest threshold that still catches the wanted share.
-        model.threshold = max(SURE, float(scores[int(np.floor((1 - recall) * len(scores)))]) - 1e-9)
+        model.threshold = float(scores[int(np.floor((1 - recall) * len(scores)))]) - 1e-9
         return model
 
 
