@@ -55,6 +55,10 @@ def _overlaps(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
     return any(a < end and start < b for a, _, b in spans)
 
 
+def _covered(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
+    return any(a <= start and end <= b for a, _, b in spans)
+
+
 def _pieces(text: str, start: int, end: int) -> list[str]:
     """The token in windows of fixed length with the text around it; a long one takes several."""
     out = []
@@ -217,7 +221,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
 
     Positions count code points and ``end`` is exclusive.  Whatever the
     patterns find is kept; the network adds tokens of kind ``learned`` that no
-    pattern touches.  A null or empty text has no secrets.  An existing
+    pattern covers whole.  A null or empty text has no secrets.  An existing
     ``secrets`` column is replaced.
     """
 
@@ -229,7 +233,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
                 for text in texts.to_pylist():
                     spans = known_secrets(text)
                     for m in CANDIDATE.finditer(text) if model.threshold <= 1 else ():
-                        if not _overlaps(spans, *m.span()):
+                        if not _covered(spans, *m.span()):
                             pieces = _pieces(text, *m.span())
                             owners += [(len(found), *m.span())] * len(pieces)
                             windows += pieces
