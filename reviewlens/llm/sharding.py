@@ -17,22 +17,37 @@ from pyspark.sql import types as T
 
 #: Rows that are put in order together; a shard consists of such blocks.
 BLOCK_ROWS = 50_000
-#: numpy draws exactly below this many rows and a rounded normal deviate serves above.
-_EXACT = 10**9
+#: numpy draws from fewer rows than this; more are halved until it can.
+_NUMPY_ROWS = 10**9
 
 
 def _draw(rng: np.random.Generator, sizes: np.ndarray, n: int) -> np.ndarray:
     """How many of ``n`` rows drawn without replacement come from each part."""
-    left = int(sizes.sum())
-    if left < _EXACT:
+    total = int(sizes.sum())
+    if total < _NUMPY_ROWS:
         return rng.multivariate_hypergeometric(sizes, n, method="marginals")
-    out = np.zeros(len(sizes), np.int64)
-    for i, size in enumerate(sizes.tolist()):
-        mean = n * size / left
-        spread = (mean * (1 - size / left) * (left - n) / max(1, left - 1)) ** 0.5
-        out[i] = min(size, n, max(0, n - (left - size), round(rng.normal(mean, spread))))
-        n, left = n - int(out[i]), left - size
-    return out
+    if len(sizes) == 1:
+        return np.array([n], np.int64)
+    middle = len(sizes) // 2
+    first = _draw_one(rng, int(sizes[:middle].sum()), total, n)
+    return np.concatenate([_draw(rng, sizes[:middle], first), _draw(rng, sizes[middle:], n - first)])
+
+
+def _draw_one(rng: np.random.Generator, size: int, total: int, n: int) -> int:
+    """How many of ``n`` rows drawn from ``total`` without replacement are among ``size`` of them.
+
+    The hypergeometric chances of neighbouring counts have a simple ratio, so
+    adding up its logarithm gives all chances.  Counts farther than 12
+    deviations from the mean are beyond what a double can tell from 0.
+    """
+    mean = n * size / total
+    reach = 30 + int(12 * (mean * (1 - size / total) * (total - n) / max(1, total - 1)) ** 0.5)
+    low, high = max(0, n - (total - size), int(mean) - reach), min(size, n, int(mean) + reach)
+    x = np.arange(low, high, dtype=np.float64)
+    steps = np.log((size - x) / (x + 1) * ((n - x) / (total - size - n + x + 1)))
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    upto = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(upto, rng.random() * upto[-1], side="right"))
 
 
 def sent_rows(before: np.ndarray, blocks: np.ndarray, partition: int, seed: int) -> np.ndarray:

@@ -69,6 +69,21 @@ def test_drawn_counts_add_up():
     assert [int(r.sum()) for r in rows] == [5, 0, 35, 60] and (sum(rows) == blocks).all()
 
 
+def test_large_counts_follow_the_exact_distribution(monkeypatch):
+    monkeypatch.setattr(sharding, "_NUMPY_ROWS", 1)
+    rng = np.random.default_rng(5)
+    drawn = np.array([sharding._draw(rng, np.array([2, 38, 60]), 10) for _ in range(4000)])
+    assert (drawn.sum(1) == 10).all()
+    for part, size in enumerate((2, 38, 60)):
+        for count in range(11):
+            chance = math.comb(size, count) * math.comb(100 - size, 10 - count) / math.comb(100, 10)
+            assert abs((drawn[:, part] == count).mean() - chance) < 0.03
+    monkeypatch.undo()
+    sizes = np.full(300, 10**8)
+    many = sharding._draw(rng, sizes, 10**10)
+    assert many.sum() == 10**10 and (many <= sizes).all()
+
+
 def test_article_text():
     text = "Words enough to count, with commas, and an end."
     page = f"""<!doctype html><head><title>no</title><script>"<p>no</p>"</script></head><header>no</header>
