@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, html_text, ngram_join, pieces, quality, secrets, sharding, substring_dedup, top_matches
+from reviewlens.llm import decontamination, html_text, manifest, ngram_join, pieces, quality, secrets, sharding, substring_dedup, top_matches
 from reviewlens.llm.tables import table
 
 
@@ -123,3 +123,24 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 13-word passages that a document with a smaller id has too."""
     kept = substring_dedup.remove_known_passages(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, and a trial of its proofs on altered rows.
+
+    For about a seventh of the documents, chosen by their id, the trial adds one
+    to ``n_chars`` before it follows the proof; ``verified`` tells whether the
+    row still leads to the root.
+    """
+    docs = table(spark, data_dir, "documents")
+
+    def digest(n_chars):
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tried = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("whole"), F.when(tried, digest(F.col("n_chars") + 1)).alias("altered"))
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    found = manifest.dataset_manifest(rows, F.col("whole"), keep=("altered",)).withColumn("folded_root", folded)
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )

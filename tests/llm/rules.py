@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
 
@@ -66,3 +67,40 @@ def similar_groups(docs, size, percent):
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
     return {doc: (len(sets[doc]), group[doc]) for doc in sets}
+
+
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def row_digest(values):
+    return sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def hash_tree(leaves):
+    """Top digest of the leaves, and for each the digests beside it on its way up, as (left, right)."""
+    proofs, nodes = [[] for _ in leaves], [(leaf, [i]) for i, leaf in enumerate(leaves)]
+    while len(nodes) > 1:
+        level = []
+        for a, b in zip(nodes[::2], [*nodes[1::2], None]):
+            for i in a[1]:
+                proofs[i].append(("", b[0] if b else ""))
+            for i in b[1] if b else ():
+                proofs[i].append((a[0], ""))
+            level.append((sha(a[0] + b[0]), a[1] + b[1]) if b else (sha(a[0]), a[1]))
+        nodes = level
+    return nodes[0][0], proofs
+
+
+def manifest(leaves):
+    """Sorted (id, leaf, subroot, root, proof) for rows (group, id, leaf)."""
+    groups = defaultdict(list)
+    for group, key, leaf in leaves:
+        groups[group].append((key is not None, key, leaf))
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = [hash_tree([x[2] for x in sorted(groups[g])]) for g in names]
+    root, above = hash_tree([t[0] for t in trees]) if trees else ("", [])
+    out = []
+    for name, (top, proofs), more in zip(names, trees, above):
+        out += [(x[1], x[2], top, root, p + more) for x, p in zip(sorted(groups[name]), proofs)]
+    return sorted(out, key=repr)
