@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, html_text, manifest, ngram_join, pieces, quality, secrets, sharding, substring_dedup, top_matches
+from reviewlens.llm import decontamination, divergence, html_text, manifest, ngram_join, pieces, quality, secrets, sharding, substring_dedup, top_matches
 from reviewlens.llm.tables import table
 
 
@@ -144,3 +144,8 @@ def dataset_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are from one another, and the 200 terms that mark each most."""
+    return divergence.divergence_report(table(spark, data_dir, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 
 def lower(text):
@@ -104,3 +104,28 @@ def manifest(leaves):
     for name, (top, proofs), more in zip(names, trees, above):
         out += [(x[1], x[2], top, root, p + more) for x, p in zip(sorted(groups[name]), proofs)]
     return sorted(out, key=repr)
+
+
+def divergence(docs, min_docs, k):
+    """{(lang, source, part, item, value, rank)} for rows (text, lang, source)."""
+    counts, lang_counts, holders = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+    for text, lang, source in docs:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+        counts[lang or "", source or ""].update(terms)
+        lang_counts[lang or ""].update(terms)
+        holders[lang or ""].update(set(terms))
+    out = set()
+    for lang, source in counts:
+        kept = [t for t, n in holders[lang].items() if n >= min_docs]
+
+        def shares(found, kept=kept):
+            total = sum(found[t] for t in kept) + len(kept)
+            return {t: 1 + 10**9 * (found[t] + 1) // total for t in kept}
+
+        p, usual = shares(counts[lang, source]), shares(lang_counts[lang])
+        others = {s: shares(counts[lang, s]) for x, s in counts if x == lang and s != source}
+        pairs = [(-sum((p[t] - q[t]) ** 2 // q[t] for t in kept), s.encode()) for s, q in others.items()]
+        terms = [(-((p[t] - usual[t]) ** 2 // usual[t]), t.encode()) for t in kept if counts[lang, source][t] and p[t] > usual[t]]
+        for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:k])):
+            out |= {(lang, source, part, item.decode(), -value, rank) for rank, (value, item) in enumerate(found, 1)}
+    return out
