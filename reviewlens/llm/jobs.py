@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, divergence, html_text, manifest, ngram_join, pieces, quality, secrets, sharding, substring_dedup, top_matches
+from reviewlens.llm import decontamination, divergence, html_text, identifiers, manifest, ngram_join, pieces, quality, secrets, sharding, substring_dedup, top_matches
 from reviewlens.llm.tables import table
 
 
@@ -149,3 +149,22 @@ def dataset_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language are from one another, and the 200 terms that mark each most."""
     return divergence.divergence_report(table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal identifiers in every document: counts of the plainly written ones, and all places.
+
+    ``base_sha256`` is the digest of the places of the plainly written ones.
+    """
+    found = identifiers.find_identifiers(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("identifiers", lambda s: ~s["disguised"])
+
+    def count(kind):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in identifiers.KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("identifiers")).alias("spans"))
