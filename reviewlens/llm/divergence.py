@@ -123,7 +123,7 @@ def source_distances(counted: DataFrame, totals: DataFrame) -> DataFrame:
     slices = (1 + F.col("terms") * F.count(F.lit(1)).over(Window.partitionBy("lang")) / CELLS).cast("int")
     groups = totals.select("lang", "source", "total", "terms", slices.alias("of")).withColumn("slice", F.explode(F.sequence(F.lit(1), "of")))
     sizes = groups.groupBy("lang").agg(F.max("slice").alias("slices"))
-    terms = counted.join(sizes, "lang").select("lang", "source", "term", "n", (1 + F.pmod(F.xxhash64("term"), F.col("slices"))).alias("slice"))
+    terms = counted.join(sizes, "lang").select("lang", "source", "term", "n", (1 + F.pmod(F.hash("term"), F.col("slices"))).alias("slice"))
 
     def run(terms: pa.Table, groups: pa.Table) -> pa.Table:
         names = groups["source"].combine_chunks()

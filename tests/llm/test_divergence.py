@@ -25,7 +25,12 @@ def test_small_corpus(monkeypatch, spark, limits, n):
     rows = [(" ".join(rng.choices(words, range(1, len(words) + 1), k=rng.randrange(30))), rng.choice(["en", "é", None]), rng.choice("abc")) for _ in range(n)]
     rows += [(None, "en", "a"), ("", "none", None), ("alone alone", "one", "a"), ("long " * 5000, "en", "")] if n else []
     df = spark.createDataFrame(rows, "text string, lang string, source string").select("*", *(F.lit(1).alias(c) for c in ("n", "term", "total", "terms")))
-    got = divergence.divergence_report(df, min_docs=3, k=4).collect()
+    # Tasks that stay apart show whether terms and sources are dealt alike.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = divergence.divergence_report(df, min_docs=3, k=4).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == rules.divergence(rows, 3, 4)
 
 
