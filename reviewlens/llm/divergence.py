@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappushpop
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ MIN_DOCS = 3
 UNIT = 1_000_000_000
 
 #: Distinct terms that a task counts before it hands them on.
-COUNTED_TERMS = 300_000
+COUNTED_TERMS = 1_000_000
 #: Terms times sources that one task compares.
 CELLS = 2_000_000
 #: Rows that a task gathers before it reduces them to their skyband.
@@ -141,23 +142,33 @@ def source_distances(counted: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def skyband(n: np.ndarray, lang_n: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the rows that fewer than ``k`` others dominate.
+    """Positions of all rows that fewer than ``k`` others dominate.
 
     A row dominates another if its ``n`` is at least as high, its ``lang_n`` at
-    least as low, and it comes first in ``order``.
+    least as low, and it comes first in ``order``.  Rows are compared with those
+    of higher ``n`` in growing parts; a few that only rows of their own part
+    dominate remain too.
     """
     rows = np.lexsort((order, lang_n, -n))
     # Of rows with equal counts, only the first k can remain.
     new = np.r_[True, (np.diff(n[rows]) != 0) | (np.diff(lang_n[rows]) != 0)] if len(rows) else np.zeros(0, bool)
     place = np.arange(len(rows))
     rows = rows[place - np.maximum.accumulate(np.where(new, place, 0)) < k]
-    kept = np.zeros(0, np.int64)
-    # Whatever dominates a row comes before it here, and k of these are in the skyband themselves.
-    for at in range(0, len(rows), 256):
-        part = rows[at : at + 256]
-        above = np.r_[kept, part]
-        better = (lang_n[above] <= lang_n[part, None]) & (order[above] < order[part, None]) & (n[above] >= n[part, None])
-        kept = np.r_[kept, part[better.sum(1) < k]]
+    kept, size = rows[:k], k
+    while size < len(rows):
+        part = rows[size : 2 * size]
+        by_lang = kept[np.argsort(lang_n[kept])]
+        # The k-th in order among the kept rows up to each lang_n: whatever comes after it has k that dominate it.
+        first = (-order[by_lang]).tolist()
+        heap = first[:k]
+        heapify(heap)
+        bound = [np.iinfo(np.int64).max] * (k - 1) + [-heap[0]]
+        for value in first[k:]:
+            heappushpop(heap, value)
+            bound.append(-heap[0])
+        upto = np.searchsorted(lang_n[by_lang], lang_n[part], side="right")
+        kept = np.r_[kept, part[order[part] < np.array([np.iinfo(np.int64).max, *bound])[upto]]]
+        size *= 2
     return kept
 
 
