@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import businesses as ops
-from reviewlens.operators import joins
+from reviewlens.operators import competition, joins
 from reviewlens.sources.tables import businesses, reviews
 
 
@@ -93,3 +93,8 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """First twenty rows of the listing-review join in a stated order."""
     joined = joins.business_reviews(businesses(spark, data_dir), reviews(spark, data_dir))
     return joins.preview_rows(joined, 20)
+
+
+def local_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Competitors of every listing within a kilometre, and the nearest."""
+    return competition.local_competition(businesses(spark, data_dir))

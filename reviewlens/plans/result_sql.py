@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the exactly-defined jobs return.
 
 Each constant reads the tables as views named ``businesses``, ``reviews``,
-``friendships`` and ``raw_lines`` and returns the same rows as the job of the
+``review_ratings``, ``friendships`` and ``raw_lines`` and returns the same rows as the job of the
 same name (floating results agree to about 1e-9).  The test suite runs them
 with DuckDB and compares.
 """
@@ -252,3 +252,10 @@ SELECT 'businesses' AS dataset_name, count(*) AS row_count FROM businesses
 UNION ALL SELECT 'reviews', count(*) FROM reviews
 UNION ALL SELECT 'friendships', count(*) FROM friendships
 """
+
+STREAM_LISTING_RATINGS_SQL = """
+SELECT business_id, count(*) AS rating_count, avg(stars) AS avg_stars
+FROM (SELECT DISTINCT review_id, business_id FROM reviews WHERE business_id IS NOT NULL)
+JOIN (SELECT DISTINCT review_id, stars FROM review_ratings WHERE stars IS NOT NULL) USING (review_id)
+GROUP BY business_id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.session import work_dir
 from reviewlens.streaming import landing as landing_stream
+from reviewlens.streaming import ratings as rating_streams
 from reviewlens.streaming import reviews as review_stream
 from reviewlens.streaming.sinks import table_path
 
@@ -88,3 +89,13 @@ def stream_landing_load(spark: SparkSession, data_dir: str, work: str | None = N
     sink, checkpoint = _paths(spark, "landing-stream", work)
     _run_twice(landing_stream.run_landing_load, lambda: landing_stream.line_stream(spark, table_path(data_dir, "raw_lines")), sink, checkpoint)
     return landing_stream.read_landing_counts(spark, sink)
+
+
+def stream_listing_ratings(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Mean rating of every business from reviews and ratings that arrive apart."""
+    sink, checkpoint = _paths(spark, "stream-listing-ratings", work)
+    for _ in range(2):
+        reviews = review_stream.review_stream(spark, table_path(data_dir, "reviews"))
+        ratings = rating_streams.rating_stream(spark, table_path(data_dir, "review_ratings"))
+        rating_streams.run_listing_ratings(reviews, ratings, sink, checkpoint)
+    return rating_streams.read_listing_ratings(spark, sink)

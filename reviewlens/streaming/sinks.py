@@ -141,9 +141,33 @@ def latest_per_key(spark: SparkSession, target: str, keys: Sequence[str], schema
     )
 
 
-def compact(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> int:
+def summed_per_key(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """For streams that write what each batch adds: the sum of every other column per key.
+
+    Like ``latest_per_key``, this reads the newest snapshot and later batches only.
+    """
+    columns = _columns(schema)
+    written = read_written(spark, target)
+    if written is None:
+        return spark.createDataFrame([], schema)
+    snapshot, upto = _newest_snapshot(spark, target)
+    added = written.where(F.col(BATCH_COLUMN) > upto).select(*columns)
+    if snapshot is not None:
+        added = added.unionByName(snapshot.select(*columns))
+    return added.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in columns if c not in keys)).select(*columns)
+
+
+def compact(
+    spark: SparkSession,
+    target: str,
+    keys: Sequence[str],
+    schema: str,
+    current: Callable[[SparkSession, str, Sequence[str], str], DataFrame] = latest_per_key,
+) -> int:
     """Write the current value of every key as a snapshot inside the sink.
 
+    ``current`` reads these values, from the sink's last snapshot on.
+
     Later reads start from the newest snapshot instead of the whole update
     history.  Nothing is deleted; old batch folders stay until a retention
     policy removes them.  Returns the last batch id the snapshot covers.
@@ -154,6 +178,5 @@ def compact(spark: SparkSession, target: str, keys: Sequence[str], schema: str)
     upto = written.agg(F.max(BATCH_COLUMN)).first()[0]
     if upto is None:
         return -1
-    current = latest_per_key(spark, target, keys, schema)
-    current.write.parquet(f"{target}/{SNAPSHOTS}/upto={int(upto)}")
+    current(spark, target, keys, schema).write.parquet(f"{target}/{SNAPSHOTS}/upto={int(upto)}")
     return int(upto)

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from reviewlens.plans import catalog_jobs, graph_jobs, listing_jobs, review_jobs
+from reviewlens.plans import catalog_jobs, graph_jobs, listing_jobs, review_jobs, stream_jobs
 from reviewlens.plans import result_sql as sql
 
 from tests.helpers import assert_same_rows, rows_of
@@ -50,13 +50,14 @@ CASES = {
     "top_in_degree": (graph_jobs.top_in_degree, sql.TOP_IN_DEGREE_SQL),
     "mutual_friendships": (graph_jobs.mutual_friendships, sql.MUTUAL_FRIENDSHIPS_SQL),
     "reviewer_degrees": (graph_jobs.reviewer_degrees, sql.REVIEWER_DEGREES_SQL),
+    "stream_listing_ratings": (stream_jobs.stream_listing_ratings, sql.STREAM_LISTING_RATINGS_SQL),
     "row_counts": (catalog_jobs.row_counts, sql.ROW_COUNTS_SQL),
 }
 
 
 def _duckdb(table_dir):
     con = duckdb.connect()
-    for name in ("businesses", "reviews", "friendships", "raw_lines"):
+    for name in ("businesses", "reviews", "review_ratings", "friendships", "raw_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(table_dir, name)}.parquet')")
     return con
 
