@@ -1,28 +1,31 @@
 """Find documents whose word n-gram sets are nearly equal, and group them.
 
-Documents with the same set form a class and are compared once.  Classes that
-could be similar are brought together by MinHash keys, and each such cluster is
-joined in a prefix tree: sets are stored in one common order of n-grams, so sets
-with the same beginning share the work of counting overlaps, and a subtree is
-left as soon as the n-grams still to come cannot make any pair similar enough.
+Two sets that are alike enough differ in few n-grams.  A document that has more
+n-grams of its own, in no other document, than that resembles none; nearly all
+documents are set aside so.  The n-grams of the others are put in one order, the
+rarest first, and of two similar sets the beginnings must have an n-gram in
+common.  Documents that are linked so are joined in a prefix tree: sets with the
+same beginning share the work of counting overlaps, and a subtree is left as
+soon as the n-grams still to come cannot make any pair similar enough.
+
+Documents with the same set form a class and are compared once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.llm.batches import lists
+from reviewlens.llm.tables import stored
 from reviewlens.llm.words import SPACED_LOWER, chain, find_words, mix, text_slices
 from reviewlens.operators.graph_algorithms import connected_components
 from reviewlens.session import shared_dir
 
-#: Chance that two sets just similar enough never share a key.
-MISS = 1e-10
 #: N-grams that one prefix tree holds.  Larger clusters are cut into blocks,
 #: and every two blocks are joined in a tree of their own.
 TREE_GRAMS = 1_000_000
@@ -47,51 +50,87 @@ def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield mix(chain(hashes[a:b], b - a) ^ mix(np.array([b - a], np.uint64))) if b > a else grams[:0]
 
 
-def _key_shape(similarity: float) -> tuple[int, int]:
-    """Hash functions per key and number of keys that keep misses below ``MISS``."""
-    rows = math.ceil(0.8 / -math.log(similarity)) if similarity < 1 else 8
-    return rows, 1 if similarity >= 1 else math.ceil(math.log(MISS) / math.log(1 - similarity**rows))
+def _names(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The size of every set and two hashes that name it."""
+    count = np.array([len(s) for s in sets])
+    full, flat = np.flatnonzero(count), np.concatenate(sets)
+    sums = [np.zeros(len(sets), np.uint64) for _ in range(2)]
+    if len(full):
+        begins = (np.cumsum(count) - count)[full]
+        sums[0][full] = np.add.reduceat(mix(flat ^ _SALT), begins)
+        sums[1][full] = np.add.reduceat(mix(flat + _SALT), begins)
+    return [count, *(s.view(np.int64) for s in sums)]
 
 
-def _describe(docs: DataFrame, size: int, rows: int, keys: int) -> DataFrame:
-    """Per document: number of n-grams, two hashes that name its set, and its MinHash keys."""
-    rng = np.random.default_rng(977)
-    factors = rng.integers(0, 1 << 63, (keys * rows + 1) // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    weights = rng.integers(0, 1 << 63, rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def _describe(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: number of n-grams and two hashes that name its set."""
+
+    def run(batches):
+        for batch in batches:
+            for at, texts in text_slices(batch.column(1)):
+                names = _names(list(gram_sets(texts, size)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *map(pa.array, names)], names=["id", "n", "set_a", "set_b"])
+
+    return docs.mapInArrow(run, "id long, n long, set_a long, set_b long")
+
+
+def _unlike_all(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """``set_a`` of sets that resemble no other, as too many n-grams are theirs alone.
+
+    A share of all n-grams, chosen by hash, is enough to show that for most sets.
+    """
+    share = min(1.0, 0.05 + 2 * (1 - percent / 100))
+    last = np.uint64(int(share * (2**64 - 1)))
+
+    def run(batches):
+        for batch in batches:
+            for _, texts in text_slices(batch.column(1)):
+                sets = list(gram_sets(texts, size))
+                some = [s[: np.searchsorted(s, last, side="right")] for s in sets]
+                owner = np.repeat(_names(sets)[1], [len(s) for s in some])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(some).view(np.int64)), pa.array(owner)], names=["gram", "set_a"])
+
+    held = docs.mapInArrow(run, "gram long, set_a long").groupBy("gram").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("other"))
+    own = held.where("set_a = other").groupBy("set_a").agg(F.count(F.lit(1)).alias("own"))
+    sets = classes.groupBy("set_a").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("sets"))
+    return own.join(sets, "set_a").where((F.col("sets") == 1) & (F.col("own") > _differing(F.col("n"), percent))).select("set_a")
+
+
+def _differing(n: Column, percent: int) -> Column:
+    """How many n-grams of a set of ``n`` a similar one can lack."""
+    return F.floor(n * (100 - percent) / 100)
+
+
+def _gram_lists(docs: DataFrame, size: int) -> DataFrame:
+    """Every document with its n-gram set as an array."""
 
     def run(batches):
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
                 sets = list(gram_sets(texts, size))
-                count = np.array([len(s) for s in sets])
-                full = np.flatnonzero(count)
-                flat = np.concatenate(sets)
-                begins = (np.cumsum(count) - count)[full]
-                least = np.zeros((2 * len(factors), len(full)), np.uint64)
-                for i, factor in enumerate(factors if len(full) else ()):
-                    halves = (flat * factor).view(np.uint32)  # two hash functions for one product
-                    least[2 * i] = np.minimum.reduceat(np.ascontiguousarray(halves[::2]), begins)
-                    least[2 * i + 1] = np.minimum.reduceat(np.ascontiguousarray(halves[1::2]), begins)
-                table = least[: keys * rows].reshape(keys, rows, len(full))
-                names = mix((table * weights[:, None]).sum(1, dtype=np.uint64) + np.arange(keys, dtype=np.uint64)[:, None] * _SALT)
-                sums = [np.zeros(len(sets), np.uint64) for _ in range(2)]
-                if len(full):
-                    sums[0][full] = np.add.reduceat(mix(flat ^ _SALT), begins)
-                    sums[1][full] = np.add.reduceat(mix(flat + _SALT), begins)
-                of = np.zeros(len(sets) + 1, np.int32)
-                of[1:] = np.cumsum(np.where(count > 0, keys, 0))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(at, len(sets)),
-                        pa.array(count),
-                        pa.array(sums[0].view(np.int64)),
-                        pa.array(sums[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(of), pa.array(names.T.ravel().view(np.int64))),
-                    ],
-                    names=["id", "n", "set_a", "set_b", "keys"],
-                )
-
-    return docs.mapInArrow(run, "id long, n long, set_a long, set_b long, keys array<long>")
+                names = _names(sets)
+                grams = lists(pa.array(np.concatenate(sets).view(np.int64)), names[0])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *map(pa.array, names), grams], names=["id", "n", "set_a", "set_b", "grams"])
+
+    return docs.mapInArrow(run, "id long, n long, set_a long, set_b long, grams array<long>")
+
+
+def _linked_by_rare_grams(sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) for every set and the least id among those whose beginnings have an n-gram in common with its own.
+
+    The beginning of a set is one n-gram longer than what a similar set can
+    lack.  N-grams of one set only come first; what is left of the beginning is
+    filled with shared ones, the rarest first.
+    """
+    held = sets.select("id", "set_a", "n", F.explode("grams").alias("gram"))
+    shared = held.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    one = Window.partitionBy("id", "set_a")
+    own = F.col("n") - F.count(F.lit(1)).over(one)
+    place = F.row_number().over(one.orderBy("holders", "gram"))
+    begin = held.join(shared, "gram").select("id", "gram", "n", own.alias("own"), place.alias("place"))
+    begin = begin.where(F.col("own") + F.col("place") <= _differing(F.col("n"), percent) + 1).select("id", "gram")
+    hubs = begin.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top").select("gram", "hub")
+    return begin.join(hubs, "gram").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -147,7 +186,8 @@ def _links(shards: DataFrame, percent: int) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         cluster, ids = table["cluster"].to_numpy(), table["id"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table["grams"].to_pylist()]
+        grams = table["grams"].combine_chunks()
+        sets = np.split(grams.flatten().to_numpy(), np.cumsum(grams.value_lengths().to_numpy())[:-1])
         out: list[tuple[int, int]] = []
         order = np.argsort(cluster, kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
@@ -188,15 +228,16 @@ def group_similar(
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = _describe(texts, words, *_key_shape(percent / 100)).checkpoint()
+    rows = stored(_describe(texts, words), "sets")
     full = rows.where((F.col("n") > 0) & F.col("id").isNotNull())
     # Written out so that the last join, whose other side may hold one set very often, can be split.
-    classes = full.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.max("n").alias("n"), F.any_value("keys").alias("keys")).checkpoint()
-    keys = classes.select("id", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top").select("key", "hub")
-    near = keys.join(hubs, "key").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    clusters = _components(near).withColumnRenamed("component", "cluster").join(classes.groupBy("id").agg(F.sum("n").alias("n")), "id").checkpoint()
-    links = _links(_shards(texts, clusters, words, tree_grams), percent)
+    classes = stored(full.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.max("n").alias("n")), "classes")
+    rest = stored(classes.join(_unlike_all(texts, classes, words, percent), "set_a", "left_anti"), "classes")
+    sets = _gram_lists(texts.join(rest.select("id").distinct(), "id"), words)
+    sets = stored(sets.join(rest.select("id", "set_a", "set_b"), ["id", "set_a", "set_b"], "left_semi").dropDuplicates(["id", "set_a", "set_b"]), "sets")
+    near = stored(_linked_by_rare_grams(sets, percent), "links")
+    clusters = _components(near).withColumnRenamed("component", "cluster").join(sets.groupBy("id").agg(F.sum("n").alias("n")), "id")
+    links = _links(_shards(sets, stored(clusters, "clusters"), tree_grams), percent)
     groups = _components(links.checkpoint())
     named = classes.select("set_a", "set_b", "id").join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     named = named.checkpoint()
@@ -207,7 +248,7 @@ def group_similar(
     )
 
 
-def _shards(texts: DataFrame, clusters: DataFrame, words: int, tree_grams: int) -> DataFrame:
+def _shards(sets: DataFrame, clusters: DataFrame, tree_grams: int) -> DataFrame:
     """The n-gram sets of all clustered documents, in shards that one task can hold.
 
     Small clusters share a shard.  A cluster beyond ``tree_grams`` is cut into
@@ -223,17 +264,9 @@ def _shards(texts: DataFrame, clusters: DataFrame, words: int, tree_grams: int)
         F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"),
     )
 
-    def run(batches):
-        for batch in batches:
-            for at, part in text_slices(batch.column("text")):
-                grams = pa.array([s.tobytes() for s in gram_sets(part, words)], pa.binary())
-                kept = [batch.column(c).slice(at, len(part)) for c in ("id", "cluster", "blocks", "shard", "block")]
-                yield pa.RecordBatch.from_arrays([*kept, grams], names=["id", "cluster", "blocks", "shard", "block", "grams"])
-
-    sets = texts.join(placed, "id").select("text", "id", "cluster", "blocks", "shard", "block")
-    sets = sets.mapInArrow(run, "id long, cluster long, blocks int, shard long, block int, grams binary")
+    sets = sets.select("id", "grams").join(placed, "id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = sets.where(F.length("grams") > 0).select("*", other)
+    pairs = sets.select("*", other)
     # With two blocks or more, a block meets itself in the trees it shares with others.
     pairs = pairs.where((F.col("blocks") == 1) | (F.col("other") != F.col("block")))
     low, high = F.least("block", "other"), F.greatest("block", "other")

@@ -72,7 +72,8 @@ class Words:
         place -= np.maximum.accumulate(begins)
         weights = _WEIGHTS[place & 4095]
         if place.max() >= 4096:
-            weights = weights * (np.uint64(1) + (place >> 12).astype(np.uint64) * np.uint64(2))
+            # Every further 4096 bytes of a long word get weights of their own.
+            weights = np.where(place < 4096, weights, mix(weights + (place >> 12).astype(np.uint64) * _MIX) | np.uint64(1))
         return mix(np.add.reduceat(self.folded * weights, self.start))
 
     def text_of_word(self) -> np.ndarray:
