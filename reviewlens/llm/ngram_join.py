@@ -30,6 +30,9 @@ from reviewlens.session import shared_dir
 #: and every two blocks are joined in a tree of their own.
 TREE_GRAMS = 1_000_000
 
+#: Size of the table that tells most documents without a possible partner from the others.
+FILTER_BITS = 1 << 24
+
 _SALT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -101,17 +104,34 @@ def _differing(n: Column, percent: int) -> Column:
     return F.floor(n * (100 - percent) / 100)
 
 
-def _gram_lists(docs: DataFrame, size: int) -> DataFrame:
-    """Every document with its n-gram set as an array."""
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+
+
+def _slots(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size that has the slot of every id set, and those of few others."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
+    found = ids.select(_slot().alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return table
+
+
+def _gram_lists(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The documents with these ids, and few others, with their n-gram sets as arrays."""
+    table = _slots(ids)
 
     def run(batches):
         for batch in batches:
+            slot = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((table[slot >> 6] >> (slot & 63) & 1).astype(bool)))
             for at, texts in text_slices(batch.column(1)):
                 sets = list(gram_sets(texts, size))
                 names = _names(sets)
                 grams = lists(pa.array(np.concatenate(sets).view(np.int64)), names[0])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *map(pa.array, names), grams], names=["id", "n", "set_a", "set_b", "grams"])
 
+    docs = docs.where("id IS NOT NULL").withColumn("slot", _slot())
     return docs.mapInArrow(run, "id long, n long, set_a long, set_b long, grams array<long>")
 
 
@@ -122,13 +142,12 @@ def _linked_by_rare_grams(sets: DataFrame, percent: int) -> DataFrame:
     lack.  N-grams of one set only come first; what is left of the beginning is
     filled with shared ones, the rarest first.
     """
-    held = sets.select("id", "set_a", "n", F.explode("grams").alias("gram"))
+    held = sets.select("key", F.explode("grams").alias("gram"))
     shared = held.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    one = Window.partitionBy("id", "set_a")
-    own = F.col("n") - F.count(F.lit(1)).over(one)
-    place = F.row_number().over(one.orderBy("holders", "gram"))
-    begin = held.join(shared, "gram").select("id", "gram", "n", own.alias("own"), place.alias("place"))
-    begin = begin.where(F.col("own") + F.col("place") <= _differing(F.col("n"), percent) + 1).select("id", "gram")
+    one = Window.partitionBy("key")
+    places = held.join(shared, "gram").select("key", "gram", F.row_number().over(one.orderBy("holders", "gram")).alias("place"), F.count(F.lit(1)).over(one).alias("shared"))
+    begin = places.join(sets.select("key", "id", "n"), "key").where(F.col("n") - F.col("shared") + F.col("place") <= _differing(F.col("n"), percent) + 1)
+    begin = stored(begin.select("id", "gram"), "beginnings")
     hubs = begin.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top").select("gram", "hub")
     return begin.join(hubs, "gram").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
 
@@ -233,8 +252,8 @@ def group_similar(
     # Written out so that the last join, whose other side may hold one set very often, can be split.
     classes = stored(full.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.max("n").alias("n")), "classes")
     rest = stored(classes.join(_unlike_all(texts, classes, words, percent), "set_a", "left_anti"), "classes")
-    sets = _gram_lists(texts.join(rest.select("id").distinct(), "id"), words)
-    sets = stored(sets.join(rest.select("id", "set_a", "set_b"), ["id", "set_a", "set_b"], "left_semi").dropDuplicates(["id", "set_a", "set_b"]), "sets")
+    sets = _gram_lists(texts, rest, words).join(rest.select("id", "set_a", "set_b"), ["id", "set_a", "set_b"], "left_semi").dropDuplicates(["id", "set_a", "set_b"])
+    sets = stored(sets.select("id", "n", "grams", F.monotonically_increasing_id().alias("key")), "sets")
     near = stored(_linked_by_rare_grams(sets, percent), "links")
     clusters = _components(near).withColumnRenamed("component", "cluster").join(sets.groupBy("id").agg(F.sum("n").alias("n")), "id")
     links = _links(_shards(sets, stored(clusters, "clusters"), tree_grams), percent)
