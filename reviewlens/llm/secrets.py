@@ -8,6 +8,7 @@ its surroundings; it is trained on what the patterns find and what they leave.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,13 +26,17 @@ KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(?=[pstaPSTA])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Tokens that the network judges.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Tokens that the network judges, unless they are plain words or numbers; shorter ones need a digit.
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+LONG = 16
+_PLAIN = re.compile("[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+")
 
 #: Findings, and as many times three other tokens, that the network learns from.
 FIT_FINDINGS = 1500
 #: Of the findings kept aside, the threshold must still catch this share.
 RECALL = 0.95
+#: Of ordinary tokens kept aside, the network may mark this share; otherwise it judges none of their length.
+FALSE_FINDINGS = 0.005
 
 CONTEXT, PIECE = 16, 64
 _MIXED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -51,8 +56,10 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _overlaps(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
-    return any(a < end and start < b for a, _, b in spans)
+def _candidates(text: str) -> Iterator[re.Match]:
+    for m in TOKEN.finditer(text):
+        if not _PLAIN.fullmatch(m[0]) and (m.end() - m.start() >= LONG or re.search("[0-9]", m[0])):
+            yield m
 
 
 def _covered(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
@@ -84,7 +91,8 @@ class SecretModel:
     bias: np.ndarray
     out: np.ndarray
     scale: tuple[float, float] = (1.0, 0.0)
-    threshold: float = 2.0
+    #: Least scores of findings: of tokens under ``LONG`` characters, and of all others.  2 lets nothing through.
+    thresholds: tuple[float, float] = (2.0, 2.0)
 
     WIDTH = 5
 
@@ -132,46 +140,76 @@ class SecretModel:
             value -= 0.01 * (moment[0] / (1 - 0.9**step)) / (np.sqrt(moment[1] / (1 - 0.99**step)) + 1e-8)
 
     @classmethod
-    def fit(cls, windows: list[str], y: np.ndarray, recall: float = RECALL, passes: int = 12, seed: int = 7) -> SecretModel:
-        """Train on three quarters; calibrate and set the threshold on the rest."""
+    def fit(cls, windows: list[str], y: np.ndarray, recall: float = RECALL, false_findings: float = FALSE_FINDINGS, steps: int = 600, seed: int = 7) -> SecretModel:
+        """Train on three quarters; calibrate and set the thresholds on the rest.
+
+        Each threshold is the highest that still catches the wanted share of
+        findings.  Where it would mark too many ordinary tokens as well, the
+        network stays silent.
+        """
         model = cls.start(seed)
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(y))
         codes, y = _codes([windows[i] for i in order]), y[order].astype(np.float64)
         aside = np.arange(len(y)) % 4 == 0
         if not (0 < y[aside].sum() < aside.sum() and 0 < y[~aside].sum() < (~aside).sum()):
-            return model  # nothing to tell apart: the threshold of 2 lets nothing through
+            return model  # nothing to tell apart
         learn, target = _varied(codes[~aside], y[~aside], rng)
         moments, step = [[0.0, 0.0] for _ in range(4)], 0
-        for _ in range(passes):
-            for part in np.array_split(rng.permutation(len(target)), max(1, len(target) // 128)):
+        parts = max(1, len(target) // 128)
+        for _ in range(max(2, -(-steps // parts))):
+            for part in np.array_split(rng.permutation(len(target)), parts):
                 step += 1
                 model._learn(learn[part], target[part], moments, step)
         test, target = _varied(codes[aside], y[aside], rng)
         raw = np.concatenate([model._forward(test[i : i + 512])[0] for i in range(0, len(test), 512)])
         model.scale = _calibrate(raw, target)
-        scores = np.sort(model.score(test)[target > 0])
-        # The highest threshold that still catches the wanted share.
-        model.threshold = float(scores[int(np.floor((1 - recall) * len(scores)))]) - 1e-9
+        scores, long = model.score(test), (test[:, CONTEXT : CONTEXT + PIECE] > 0).sum(1) >= LONG
+        for i, part in enumerate((~long, long)):
+            found = np.sort(scores[part & (target > 0)])
+            if len(found):
+                least = float(found[int(np.floor((1 - recall) * len(found)))]) - 1e-9
+                if (scores[part & (target == 0)] >= least).mean() <= false_findings:
+                    model.thresholds = (*model.thresholds[:i], least, *model.thresholds[i + 1 :])
         return model
 
 
 def _varied(codes: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Add findings with a redrawn value, half of them amid the text of other tokens.
+    """Add findings with a redrawn value and ordinary tokens, each amid the text of either kind.
 
     Values take other alphabets and lengths, so the network learns what a
     random value looks like, not the one shape and name that patterns know.
+    Ordinary tokens are words, names of files and numbers made of the words
+    around, in all letter cases.
     """
     found, rest = codes[y > 0], codes[y == 0]
     place = np.arange(_LENGTH) - CONTEXT
-    more = []
+    more, labels = [], []
+    words = re.findall("[A-Za-z]{2,}", "".join(map(chr, rest[:2000].ravel()))) or ["word"]
     for alphabet in ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", _MIXED, _MIXED + "_-"):
         for around in (found, rest[rng.integers(0, len(rest), len(found))]):
-            length = rng.integers(16, PIECE + 1, len(found))[:, None]
+            low, high = np.where(rng.random((2, len(found))) < 0.4, [[8], [LONG]], [[LONG], [PIECE + 1]])
+            length = rng.integers(np.minimum(low, high - 1), high)[:, None]
             value = rng.choice(np.frombuffer(alphabet.encode(), np.uint8), found.shape)
-            value = np.where(place < length, value, 0)
-            more.append(np.where((place >= 0) & (place < PIECE), value, around).astype(codes.dtype))
-    return np.concatenate([codes, *more]), np.r_[y, np.ones(len(found) * len(more))]
+            plain = np.zeros(found.shape, np.uint8)
+            for row in plain:
+                token = _ordinary_token(words, rng)
+                row[CONTEXT : CONTEXT + len(token)] = np.frombuffer(token.encode(), np.uint8)
+            for middle, label in ((np.where(place < length, value, 0), 1.0), (plain, 0.0)):
+                more.append(np.where((place >= 0) & (place < PIECE), middle, around).astype(codes.dtype))
+                labels.append(np.full(len(found), label))
+    return np.concatenate([codes, *more]), np.concatenate([y, *labels])
+
+
+def _ordinary_token(words: list[str], rng: np.random.Generator) -> str:
+    """Some words, a number, or both, written together as names and long words are."""
+    if rng.random() < 0.15:
+        return "".join(rng.choice(list("0123456789"), rng.integers(8, 20)))
+    case = (str.lower, str.upper, str.title)[rng.integers(3)]
+    parts = [case(words[i]) for i in rng.integers(0, len(words), rng.integers(1, 7))]
+    if rng.random() < 0.5:
+        parts.insert(rng.integers(1, len(parts) + 1), str(rng.integers(0, 10 ** rng.integers(1, 9))))
+    return ("", "", "-", "_", "/")[rng.integers(5)].join(parts)[:PIECE]
 
 
 def _calibrate(raw: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -204,9 +242,11 @@ def fit_secret_model(docs: DataFrame, text_col: str = "text", findings: int = FI
             for _, texts in text_slices(batch.column(0)):
                 for text in texts.to_pylist():
                     spans = known_secrets(text)
-                    for m in CANDIDATE.finditer(text):
-                        rows[0].append(int(_overlaps(spans, *m.span())))
-                        rows[1].append(_pieces(text, *m.span())[0])
+                    for m in _candidates(text):
+                        # Of a long token, the window that shows the finding.
+                        at = next((max(a, m.start()) - m.start() for a, _, b in spans if a < m.end() and m.start() < b), None)
+                        rows[0].append(int(at is not None))
+                        rows[1].append(_pieces(text, *m.span())[(at or 0) // PIECE])
             yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), pa.array(rows[1], pa.string())], names=["label", "window"])
 
     tokens = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "label int, window string").distinct()
@@ -232,7 +272,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
                 owners, windows = [], []
                 for text in texts.to_pylist():
                     spans = known_secrets(text)
-                    for m in CANDIDATE.finditer(text) if model.threshold <= 1 else ():
+                    for m in _candidates(text) if min(model.thresholds) <= 1 else ():
                         if not _covered(spans, *m.span()):
                             pieces = _pieces(text, *m.span())
                             owners += [(len(found), *m.span())] * len(pieces)
@@ -240,7 +280,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
                     found.append(spans)
                 if windows:
                     scores = model.score(_codes(windows))
-                    for row, start, end in sorted({o for o, s in zip(owners, scores) if s >= model.threshold}):
+                    for row, start, end in sorted({o for o, s in zip(owners, scores) if s >= model.thresholds[o[2] - o[1] >= LONG]}):
                         found[row] = sorted([*found[row], (start, 3, end)])
             return [pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans] for spans in found], _ARROW_SPANS)]
 
