@@ -3,7 +3,7 @@
 Every paragraph gives points for its length and its commas to the elements
 around it, fewer the farther out they are.  The element with the most points,
 after a discount for text inside links, holds the article; its siblings stay if
-they read like text too.  Elements that their tag or name marks as something
+they are running text or have a fair share of its points.  Elements that their tag or name marks as something
 else (menus, adverts, comments ...) take no part, nor do forms, except one that
 the whole article lies in.
 """
@@ -50,10 +50,19 @@ _OWNER = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td":
 #: A class, id or role that begins or ends with one of these marks other matter.
 _OTHER = {
     "ad", "ads", "advert", "advertisement", "adverts", "advertising", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies",
-    "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
-    "recommended", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "copyright", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
+    "recommended", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget",
 }
-_COMMENTS = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+#: Names of a page's own header; those of an article's, like "post-header", hold its title.
+_HEADER = {("header",), ("page", "header"), ("site", "header"), ("top", "header"), ("header", "top"), ("header", "bar")}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Roles of elements beside the article.
+_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search", "status", "toolbar"}
+#: Elements of running text; beside the best element they need no points to stay.
+_TEXT = {*_HEADINGS, "p", "ul", "ol", "dl", "pre", "blockquote", "figure", "table"}
+#: Other elements beside the best one stay if they have this share of its points.
+_SIBLING_SHARE = 0.2
+_COMMENTS = {"comment", "commentlist", "comments", "disqus", "replies", "reply", "respond"}
 #: A name of only these words marks the article.
 _CONTENT = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 
@@ -81,12 +90,21 @@ def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     if "hidden" in values or values.get("aria-hidden", "").lower() == "true" or _UNSHOWN.search(values.get("style", "")):
         return True
-    names = [[w.lower() for w in _WORD.findall(n)] for key in ("class", "id", "role") for n in values.get(key, "").split()]
-    names = [n for n in names if n and n[0] not in _ABOUT]
+    if not _ROLES.isdisjoint(values.get("role", "").lower().split()):
+        return True
+    classes, ids = ([[w.lower() for w in _WORD.findall(n)] for n in values.get(key, "").split()] for key in ("class", "id"))
+    if tag in _HEADINGS:
+        ids = []  # what its section is about
+    names = [n for n in (*classes, *ids) if n and n[0] not in _ABOUT]
     if any(n[0] in _COMMENTS or n[-1] in _COMMENTS for n in names):
         return True
     if tag in ("article", "main") or any(_CONTENT.issuperset(n) for n in names):
         return False  # such as "post-body", whatever else the layout adds
+    if in_article:
+        # Inside the article, ids mark places to link to, and names like "text-menu" tell how a paragraph looks.
+        names = [n for n in classes if n and n[0] not in _ABOUT and (tag != "p" or len(n) == 1 or n[0] in _OTHER)]
+    elif any(tuple(n) in _HEADER for n in names):
+        return True
     return any(n[0] in _OTHER or n[-1] in _OTHER for n in names)
 
 
@@ -275,7 +293,7 @@ def main_text(page: str) -> str:
         if isinstance(sibling, str):
             if sibling.strip():
                 out.append(" ".join(sibling.split()))
-        elif sibling is best or sibling.linked < 0.5 * sibling.size:
+        elif sibling is best or sibling.linked < 0.5 * sibling.size and (sibling.tag in _TEXT or sibling.points >= _SIBLING_SHARE * best.points):
             _blocks(sibling, out)
     return " ".join(out)
 

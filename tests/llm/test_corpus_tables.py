@@ -123,6 +123,18 @@ def test_only_hidden_elements_and_side_forms_are_left_out():
     assert main_text("<form>short</form>") == "short"
 
 
+def test_matter_around_and_inside_the_article():
+    text = "Words enough to count, with commas, and an end."
+    body = f"<div><p>{text}</p><p>{text}</p></div>"
+    for other in ('div id="header"', 'div class="copyright"', 'div class="topbar"', 'div role="alert"', 'ol class="commentlist"', 'div class="site-header"'):
+        tag = other.split()[0]
+        assert main_text(f"<body><{other}><p>no, not this, at all</p></{tag}>{body}</body>") == f"{text} {text}"
+    for part in ('<h2 id="related">Related work</h2>', '<section id="social">Related work</section>', '<p class="text-menu">Related work</p>', '<div class="post-header">Related work</div>'):
+        assert main_text(f"<article>{part}<p>{text}</p></article>") == f"Related work {text}"
+    # Beside the article, plain boxes need points of their own; headings do not.
+    assert main_text(f"<body><h1>Head</h1><div>Sign up now</div>{body}<div><p>{text}</p></div></body>") == f"Head {text} {text} {text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 20_000 + "deep"), (4, "<p>open <b"), (4, "</p></div>x")]
     got = extract_text(spark.createDataFrame(rows, "page_id int, html string").withColumn("text", F.lit(5))).collect()
