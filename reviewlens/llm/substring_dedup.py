@@ -24,8 +24,10 @@ from reviewlens.session import shared_dir
 
 #: Words of an anchor.
 ANCHOR = 5
-#: Places of one anchor from which on a shard holds single windows instead, so that no automaton grows large.
-CROWDED = 5_000
+#: Windows of one anchor from which on a shard holds single windows instead, so that no automaton grows large.
+CROWDED = 50_000
+#: Passages, or windows of one passage, that a task holds before it hands them on.
+PASSAGES = 20_000
 
 
 def _runs(texts: DataFrame, window: int) -> DataFrame:
@@ -72,25 +74,33 @@ def _passages(texts: DataFrame, runs: DataFrame, whole: DataFrame, window: int)
     # An outer join, because an anti join would be moved ahead and shuffle all runs once more.
     places = places.join(whole, "id", "left").where(F.col("copy").isNull()).drop("copy")
 
+    def pack(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [[], [], [], []]
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "id", "start", "words"])
+
     def run(batches):
+        out: list[tuple] = []
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                out: list[tuple] = []
-                part = batch.slice(at, 200)
-                for doc, text, runs in zip(*(part.column(c).to_pylist() for c in ("id", "text", "runs"))):
-                    words = text.encode().split()
-                    for r in runs:
-                        start, windows = r["start"], r["windows"]
-                        if r["crowded"]:
-                            singles = [b" ".join(words[i : i + window]) for i in range(start, start + windows)]
-                            names = find_words(pa.array([s.decode() for s in singles], pa.large_string()), SPACED)
-                            keys = chain(names.hashes(), window)[::window].view(np.int64).tolist()
-                            out += [(k, doc, start + i, s) for i, (k, s) in enumerate(zip(keys, singles))]
-                        else:
-                            out.append((r["anchor"], doc, start, b" ".join(words[start : start + windows + window - 1])))
-                columns = list(zip(*out)) or [[], [], [], []]
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "id", "start", "words"])
+            for i in range(batch.num_rows):
+                doc, text, runs = (batch.column(c)[i].as_py() for c in ("id", "text", "runs"))
+                words = text.encode().split()
+                for r in runs:
+                    start, end = r["start"], r["start"] + r["windows"]
+                    if not r["crowded"]:
+                        out.append((r["anchor"], doc, start, b" ".join(words[start : end + window - 1])))
+                    for at in range(start, end, PASSAGES) if r["crowded"] else ():
+                        singles = [b" ".join(words[i : i + window]) for i in range(at, min(end, at + PASSAGES))]
+                        names = find_words(pa.array([s.decode() for s in singles], pa.large_string()), SPACED)
+                        keys = chain(names.hashes(), window)[::window].view(np.int64).tolist()
+                        out += [(k, doc, at + i, s) for i, (k, s) in enumerate(zip(keys, singles))]
+                        if len(out) > PASSAGES:
+                            yield pack(out)
+                            out = []
+                if len(out) > PASSAGES:
+                    yield pack(out)
+                    out = []
+        yield pack(out)
 
     joined = texts.join(places, "id").select("id", "text", "runs")
     return joined.mapInArrow(run, "shard long, id long, start int, words binary")
@@ -204,26 +214,31 @@ def remove_known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     named = texts.where(F.col("id").isNotNull())
-    hashed = named.select("id", F.xxhash64("text", F.length("text")).alias("content"))
+    # Two hashes, as one alone would now and then be equal by chance among very many texts.
+    content = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    hashed = named.select("id", content.alias("content"))
     # Whole copies need no automaton: their first document has every passage.
     firsts = hashed.groupBy("content").agg(F.min("id").alias("first")).checkpoint()
     whole = hashed.join(firsts, "content").where("id > first").select("id", F.lit(True).alias("copy")).distinct().checkpoint()
     runs = _runs(named, window)
-    shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("places"))
-    shared = shared.where("low < high").select("anchor", (F.col("places") > CROWDED).alias("crowded")).checkpoint()
+    shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum("windows").alias("windows"))
+    shared = shared.where("low < high").select("anchor", (F.col("windows") > CROWDED).alias("crowded")).checkpoint()
     passages = _passages(named, runs.join(shared, "anchor"), whole, window)
 
     def match(batches):
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
         out: list[tuple[int, int, int]] = []
-        for span in known_spans(rows, window):
-            out.append(span)
+        for doc, begin, end in known_spans(rows, window):
+            if out and out[-1][0] == doc and out[-1][1] <= begin <= out[-1][2]:
+                out[-1] = doc, out[-1][1], max(end, out[-1][2])
+                continue
+            out.append((doc, begin, end))
             if len(out) == 10_000:
                 yield _span_batch(out)
                 out = []
         yield _span_batch(out)
 
-    spans = passages.repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(match, "id long, begin int, end int")
+    spans = passages.repartition("shard").sortWithinPartitions("shard", "id", "start").mapInArrow(match, "id long, begin int, end int")
     spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
     # The same rows with the same key as for the passages, so Spark shuffles the texts once for both.
     found = named.join(spans.join(whole, "id", "full_outer"), "id", "left").select("id", "text", "spans", "copy")
