@@ -86,7 +86,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 0, block_
     blocks = np.array([size // n + (b < size % n) for size, n in zip(sizes, parts) for b in range(n)])
     shard_of = np.repeat(np.arange(shards), parts)
     slots_before = np.concatenate([np.r_[0, np.cumsum(b)[:-1]] for b in np.split(blocks, np.cumsum(parts)[:-1])])
-    placed = ["shard", "_block", "_from", "_order"]
+    # Longer than any column of the input, so never one of them.
+    block_col, from_col, order_col = (name.ljust(1 + max(map(len, docs.columns), default=0), "_") for name in ("block", "from", "order"))
+    placed = ["shard", block_col, from_col, order_col]
     kinds = (T.IntegerType(), T.IntegerType(), T.LongType(), T.LongType())
 
     def run(batches):
@@ -106,5 +108,5 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 0, block_
             raise RuntimeError("the input's partitions changed between counting and dealing; checkpoint it first")
 
     schema = T.StructType([*docs.schema.fields, *(T.StructField(n, k) for n, k in zip(placed, kinds))])
-    place = F.row_number().over(Window.partitionBy("_block").orderBy("_order"))
-    return docs.mapInArrow(run, schema).withColumn("slot", F.col("_from") + place - 1).drop("_block", "_from", "_order")
+    place = F.row_number().over(Window.partitionBy(block_col).orderBy(order_col))
+    return docs.mapInArrow(run, schema).withColumn("slot", F.col(from_col) + place - 1).drop(block_col, from_col, order_col)

@@ -50,7 +50,7 @@ def test_top_matches_of_other_vectors(spark):
 
 
 def test_shards_are_even_and_gapless(spark):
-    df = spark.range(1001).select(F.col("id"), F.lit("mine").alias("slot")).repartition(7).checkpoint()
+    df = spark.range(1001).select(F.col("id"), F.lit("mine").alias("slot"), *(F.lit(0).alias(c) for c in ("_order", "_block", "_from", "block"))).repartition(7).checkpoint()
     for rows_per_block in (10, 50_000):
         shards = defaultdict(list)
         for r in sharding.shuffle_into_shards(df, 5, seed=3, block_rows=rows_per_block).collect():
