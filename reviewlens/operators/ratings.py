@@ -18,6 +18,11 @@ def _ratings(review_ratings: DataFrame) -> DataFrame:
     return review_ratings.where(F.col("stars").isNotNull()).select("review_id", "stars").distinct()
 
 
+def mean_stars(review_ratings: DataFrame) -> DataFrame:
+    """Mean stars of every rated review; a repeated rating counts once."""
+    return _ratings(review_ratings).groupBy("review_id").agg(F.avg("stars").alias("stars"))
+
+
 def reviewer_retention(reviews: DataFrame) -> DataFrame:
     """How many reviewers of each first year still write in later years.
 
