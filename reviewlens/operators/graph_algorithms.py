@@ -392,19 +392,16 @@ def _label_rounds(edges: DataFrame, sym: DataFrame) -> DataFrame:
         seen.add(state)
 
 
-def friend_co_reviews(edges: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per friendship edge, the businesses both of its users reviewed.
+def shared_businesses(edges: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Each friendship with each business that both of its users reviewed.
+
+    ``reviewed`` holds distinct (user_id, business_id) and is read repeatedly.
 
     For each edge the user with fewer reviewed businesses is expanded and
     each of its businesses is probed in the other user's set, so the work is
     the sum over edges of the smaller set, and the hub with many friends but
     few reviews costs little.
     """
-    reviewed = _checkpoint(
-        reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-        .select("user_id", "business_id")
-        .distinct()
-    )
     sizes = reviewed.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = simple_edges(edges)
     sized = pairs.join(
@@ -421,7 +418,16 @@ def friend_co_reviews(edges: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     expanded = plan.join(reviewed, "user_id")
     probe = reviewed.select(F.col("user_id").alias("other"), "business_id")
-    shared = expanded.join(probe, ["other", "business_id"], "left_semi")
-    return shared.groupBy("src_user_id", "dst_user_id").agg(
+    return expanded.join(probe, ["other", "business_id"], "left_semi").select("src_user_id", "dst_user_id", "business_id")
+
+
+def friend_co_reviews(edges: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per friendship edge, the number of businesses both of its users reviewed."""
+    reviewed = _checkpoint(
+        reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+        .select("user_id", "business_id")
+        .distinct()
+    )
+    return shared_businesses(edges, reviewed).groupBy("src_user_id", "dst_user_id").agg(
         F.count(F.lit(1)).alias("shared_businesses")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import graph as ops
 from reviewlens.operators import graph_algorithms as algorithms
-from reviewlens.operators import recommendations, sketches
+from reviewlens.operators import recommendations, sketches, word_of_mouth
 from reviewlens.sources.tables import friendships, reviews
 
 
@@ -95,6 +95,11 @@ def friend_co_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return algorithms.friend_co_reviews(friendships(spark, data_dir), reviews(spark, data_dir))
 
 
+def last_friend_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest earlier review of the same business by a friend of each author."""
+    return word_of_mouth.last_friend_review(reviews(spark, data_dir), friendships(spark, data_dir))
+
+
 def approx_degree_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median out- and in-degree from a percentile sketch."""
     return sketches.approx_degree_medians(friendships(spark, data_dir))

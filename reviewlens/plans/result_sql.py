@@ -259,3 +259,18 @@ FROM (SELECT DISTINCT review_id, business_id FROM reviews WHERE business_id IS N
 JOIN (SELECT DISTINCT review_id, stars FROM review_ratings WHERE stars IS NOT NULL) USING (review_id)
 GROUP BY business_id
 """
+
+LAST_FRIEND_REVIEW_SQL = f"""
+WITH dated AS (
+  SELECT DISTINCT review_id, user_id, business_id, make_timestamp(({_SECONDS}) * 1000000) AS review_time FROM reviews
+),
+friends AS (SELECT DISTINCT src_user_id, dst_user_id FROM friendships WHERE src_user_id <> dst_user_id)
+SELECT r.review_id, r.user_id, r.business_id, r.review_time,
+       f.user_id AS friend_id, f.review_id AS friend_review_id, f.review_time AS friend_review_time
+FROM dated r
+JOIN friends ON src_user_id = r.user_id
+JOIN dated f ON f.user_id = dst_user_id AND f.business_id = r.business_id AND f.review_time < r.review_time
+WHERE r.review_id IS NOT NULL AND f.review_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY r.review_id, r.user_id, r.business_id, r.review_time
+                           ORDER BY f.review_time DESC, f.user_id, f.review_id) = 1
+"""

@@ -50,6 +50,7 @@ CASES = {
     "top_in_degree": (graph_jobs.top_in_degree, sql.TOP_IN_DEGREE_SQL),
     "mutual_friendships": (graph_jobs.mutual_friendships, sql.MUTUAL_FRIENDSHIPS_SQL),
     "reviewer_degrees": (graph_jobs.reviewer_degrees, sql.REVIEWER_DEGREES_SQL),
+    "last_friend_review": (graph_jobs.last_friend_review, sql.LAST_FRIEND_REVIEW_SQL),
     "stream_listing_ratings": (stream_jobs.stream_listing_ratings, sql.STREAM_LISTING_RATINGS_SQL),
     "row_counts": (catalog_jobs.row_counts, sql.ROW_COUNTS_SQL),
 }
