@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from reviewlens.operators.word_of_mouth import last_friend_review
+from reviewlens.operators.word_of_mouth import friend_reviews, last_friend_review
 from reviewlens.sources.tables import FRIENDSHIP_SCHEMA, REVIEW_SCHEMA
 
 from tests import brute
@@ -55,3 +55,14 @@ def test_equals_all_pairs(spark):
 
 def test_empty_tables(spark):
     assert last_friend_review(*_frames(spark, [], [])).count() == 0
+
+
+def test_busy_friend_is_not_repeated_for_every_author(spark):
+    # Made-up: a friend with 400 reviews of one business, and 30 authors with one or two.
+    times = [("star", "b", 10 * n, f"s{n:03d}") for n in range(400)]
+    times += [(f"u{n}", "b", 100 * n + 5 + extra, f"r{n}-{extra}") for n in range(30) for extra in range(1 + n % 2)]
+    frame = spark.createDataFrame(times, "user_id string, business_id string, second long, review_id string")
+    edges = [(f"u{n}", "star") for n in range(30)] + [("star", f"u{n}") for n in range(30)]
+    found = rows_of(friend_reviews(frame, spark.createDataFrame(edges, FRIENDSHIP_SCHEMA)))
+    assert len(found) == 2 * 45
+    assert ("u3", "b", 300, "star", "s030") in found and ("star", "b", 305, "u3", "r3-0") in found
