@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.graph import simple_edges, undirected_edges
-from reviewlens.session import shared_dir, work_dir
+from reviewlens.operators.ranking import global_positions
+from reviewlens.session import remove_own_folder, shared_dir, work_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -58,8 +59,7 @@ def _bucketed(df: DataFrame, key: str):
     Iterations join this static table on ``key`` every round.  Reading it
     back bucketed lets each round's join shuffle only the other side, never
     the edges again (a checkpoint would not keep the partitioning).  The
-    table's catalog entry is dropped afterwards; its files stay in the
-    shared folder like checkpoints do.
+    table is dropped with its files afterwards, so results must not read it.
     """
     spark = df.sparkSession
     name = f"reviewlens_edges_{uuid.uuid4().hex}"
@@ -67,11 +67,59 @@ def _bucketed(df: DataFrame, key: str):
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     except (TypeError, ValueError):
         buckets = spark.sparkContext.defaultParallelism
-    df.write.bucketBy(buckets, key).option("path", work_dir(spark, name)).saveAsTable(name)
+    path = work_dir(spark, name)
+    # Dealt by bucket first, so that each bucket is one file.
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
     try:
         yield spark.table(name)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        remove_own_folder(spark, path)
+
+
+class _Rounds:
+    """The newest result of an iteration, as files in the shared folder.
+
+    Each round is written once, with its metrics gathered by the same job, and
+    the files of the round before are removed.  Shuffle files of finished
+    rounds go when the JVM collects its garbage, which small rounds would not
+    cause for a long time; so every few rounds ask for it.
+    """
+
+    _COLLECT_EVERY = 5
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = work_dir(spark, "rounds")
+        self._count = 0
+
+    def save(self, df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """``df`` read back from its files, and the aggregate ``metrics`` over it."""
+        observation = Observation(f"round-{uuid.uuid4().hex}")
+        if metrics:
+            df = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+        self._count += 1
+        path = f"{self._folder}/{self._count}"
+        df.write.parquet(path)
+        if self._count > 1:
+            remove_own_folder(self._spark, f"{self._folder}/{self._count - 1}")
+        if self._count % self._COLLECT_EVERY == 0:
+            self._spark.sparkContext._jvm.System.gc()
+        return self._spark.read.schema(df.schema).parquet(path), observation.get if metrics else {}
+
+
+def _numbered(edges: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All users as (user_id, user), and ``links`` (src, dst) by these numbers.
+
+    Numbers follow the order of ids, so ties by number are ties by id.  Rounds
+    then move and compare eight bytes a user, however long the ids are.
+    """
+    users = global_positions(all_users(edges), ["user_id"], "user")
+    users, _ = _Rounds(edges.sparkSession).save(users)
+    src = users.select(F.col("user_id").alias("src"), F.col("user").alias("src_user"))
+    dst = users.select(F.col("user_id").alias("dst"), F.col("user").alias("dst_user"))
+    numbered = links.join(src, "src").join(dst, "dst")
+    return users, numbered.select(F.col("src_user").alias("src"), F.col("dst_user").alias("dst"))
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -265,36 +313,40 @@ def k_core(edges: DataFrame) -> DataFrame:
     from a histogram of neighbour estimates (one row per user and distinct
     estimate), so a hub's neighbours are never gathered into one list.
     """
-    with _bucketed(_symmetric(edges), "dst") as sym:
-        return _k_core_rounds(sym)
+    users, links = _numbered(edges, _symmetric(edges))
+    with _bucketed(links, "src") as sym:
+        cores = _k_core_rounds(sym)
+    return users.join(cores, "user").select("user_id", F.col("core").cast("int").alias("core"))
 
 
 def _k_core_rounds(sym: DataFrame) -> DataFrame:
-    estimate = _checkpoint(
-        sym.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("core"))
-    )
-    while True:
-        seen = sym.join(estimate.select(F.col("user_id").alias("dst"), F.col("core").alias("value")), "dst")
-        histogram = seen.groupBy(F.col("src").alias("user_id"), "value").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        at_least = Window.partitionBy("user_id").orderBy(F.col("value").desc()).rowsBetween(
+    rounds = _Rounds(sym.sparkSession)
+    first = sym.groupBy(F.col("src").alias("user")).agg(F.count(F.lit(1)).alias("core"))
+    estimate, stats = rounds.save(first.withColumn("changed", F.lit(True)), users=F.count(F.lit(1)), changed=F.count_if("changed"))
+    while stats["changed"]:
+        values = estimate.select(F.col("user").alias("src"), F.col("core").alias("value"), "changed")
+        if 4 * stats["changed"] > stats["users"]:
+            seen = sym.join(values, "src").select(F.col("dst").alias("user"), "value")
+        else:
+            # Few moved: only their neighbours can move next.
+            moved = values.where("changed").select("src")
+            near = sym.join(moved, "src").select(F.col("dst").alias("src")).distinct()
+            around = sym.join(near, "src").select(F.col("src").alias("user"), F.col("dst").alias("src"))
+            seen = around.join(values, "src").select("user", "value")
+        histogram = seen.groupBy("user", "value").agg(F.count(F.lit(1)).alias("n"))
+        at_least = Window.partitionBy("user").orderBy(F.col("value").desc()).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
         h_index = (
             histogram.withColumn("cum", F.sum("n").over(at_least))
-            .groupBy("user_id")
+            .groupBy("user")
             .agg(F.max(F.least("value", "cum")).alias("h"))
         )
-        updated = estimate.join(h_index, "user_id").select(
-            "user_id",
-            F.least("core", "h").alias("core"),
-            (F.col("h") < F.col("core")).alias("changed"),
+        updated = estimate.join(h_index, "user", "left").select(
+            "user", F.least("core", "h").alias("core"), F.coalesce(F.col("h") < F.col("core"), F.lit(False)).alias("changed")
         )
-        updated, stats = _checkpoint_observed(updated, changed=F.max("changed"))
-        estimate = updated.select("user_id", "core")
-        if not stats["changed"]:
-            return estimate.select("user_id", F.col("core").cast("int").alias("core"))
+        estimate, stats = rounds.save(updated, users=F.count(F.lit(1)), changed=F.count_if("changed"))
+    return estimate.select("user", "core")
 
 
 def busiest_source(edges: DataFrame) -> str | None:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
+from pathlib import Path
 
 import numpy as np
+import pytest
 
+from reviewlens.operators import graph_algorithms
 from reviewlens.plans import graph_jobs, review_jobs
+from reviewlens.session import shared_dir
+from reviewlens.sources.tables import FRIENDSHIP_SCHEMA
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.tables import load
@@ -192,3 +197,18 @@ def test_components_of_a_long_path(spark):
     expected = {f"n{i:03d}": "n000" for i in range(300)}
     expected.update({"t1": "t1", "t2": "t1", "t3": "t1", "solo": "solo", "z": "z"})
     assert got == expected
+
+
+@pytest.mark.parametrize(("algorithm", "options"), [("k_core", {})])
+def test_files_do_not_grow_with_rounds(spark, algorithm, options):
+    # A made-up chain, of which k-core lowers two users a round.
+    edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(13)], FRIENDSHIP_SCHEMA)
+
+    def kept():
+        return {str(p) for pattern in ("*/rdd-*", "reviewlens/*/*") for p in Path(shared_dir(spark)).glob(pattern)}
+
+    before = kept()
+    got = dict(rows_of(getattr(graph_algorithms, algorithm)(edges, **options)))
+    # The ordered users, their numbers and the last round.
+    assert len(kept() - before) == 3
+    assert len(got) == 14 and (algorithm != "k_core" or set(got.values()) == {1})
