@@ -211,54 +211,51 @@ def pagerank(
     depend on the number of users.  Ranks sum to 1.
     """
     links = (
-        edges.select("src_user_id", "dst_user_id")
-        .where(F.col("src_user_id").isNotNull() & F.col("dst_user_id").isNotNull())
+        edges.select(F.col("src_user_id").alias("src"), F.col("dst_user_id").alias("dst"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .distinct()
     )
-    with _bucketed(links, "src_user_id") as bucketed:
-        return _pagerank_rounds(edges, bucketed, damping, tolerance)
+    users, links = _numbered(edges, links)
+    with _bucketed(links, "src") as bucketed:
+        ranks = _pagerank_rounds(users, bucketed, damping, tolerance)
+    return users.join(ranks, "user").select("user_id", "rank")
 
 
-def _pagerank_rounds(
-    edges: DataFrame, links: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    out_links = links.groupBy(F.col("src_user_id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("out_links")
-    )
-    nodes = all_users(edges).join(out_links, "user_id", "left").select(
-        "user_id", F.coalesce("out_links", F.lit(0)).alias("out_links")
-    )
-    nodes = _checkpoint(nodes)
-    n = nodes.count()
+def _pagerank_rounds(users: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    rounds = _Rounds(users.sparkSession)
+    n = users.count()
     if n == 0:
-        return nodes.select("user_id", F.lit(0.0).alias("rank"))
-    ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.where(F.col("out_links") == 0).agg(F.sum("rank")).first()[0] or 0.0
+        return users.select("user", F.lit(0.0).alias("rank"))
+    out_links = links.groupBy(F.col("src").alias("user")).agg(F.count(F.lit(1)).alias("out_links"))
+    ranks = users.join(out_links, "user", "left").select(
+        "user", F.coalesce("out_links", F.lit(0)).alias("out_links"), F.lit(1.0 / n).alias("rank")
+    )
+    mass = F.sum(F.when(F.col("out_links") == 0, F.col("rank")))
+    ranks, stats = rounds.save(ranks, dangling=mass)
     while True:
         shares = ranks.where(F.col("out_links") > 0).select(
-            F.col("user_id").alias("src_user_id"), (F.col("rank") / F.col("out_links")).alias("share")
-        )
-        received = (
-            links.join(shares, "src_user_id")
-            .groupBy(F.col("dst_user_id").alias("user_id"))
-            .agg(F.sum("share").alias("received"))
+            F.col("user").alias("src"), (F.col("rank") / F.col("out_links")).alias("share")
         )
-        base = (1 - damping) / n + damping * dangling / n
-        updated = ranks.join(received, "user_id", "left").select(
-            "user_id",
-            "out_links",
-            (F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("previous"),
+        base = (1 - damping) / n + damping * (stats["dangling"] or 0.0) / n
+        # Every user's own row meets the shares it receives in one aggregation.
+        received = links.join(shares, "src").select(F.col("dst").alias("user"), "share")
+        updated = (
+            received.unionByName(ranks.withColumnRenamed("rank", "previous"), allowMissingColumns=True)
+            .groupBy("user")
+            .agg(F.sum("share").alias("received"), F.max("out_links").alias("out_links"), F.max("previous").alias("previous"))
+            .select(
+                "user",
+                "out_links",
+                (F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank"),
+                "previous",
+            )
         )
-        updated, stats = _checkpoint_observed(
-            updated,
-            change=F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
-            dangling=F.sum(F.when(F.col("out_links") == 0, F.col("rank"))),
+        updated, stats = rounds.save(
+            updated, change=F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")), dangling=mass
         )
-        ranks = updated.select("user_id", "out_links", "rank")
-        dangling = stats["dangling"] or 0.0
+        ranks = updated.select("user", "out_links", "rank")
         if damping / (1 - damping) * stats["change"] <= tolerance:
-            return ranks.select("user_id", "rank")
+            return ranks.select("user", "rank")
 
 
 def _ordered_edges(edges: DataFrame) -> DataFrame:
