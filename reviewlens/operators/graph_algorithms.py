@@ -402,38 +402,41 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     swap labels for ever.  Stops when a round of both halves changes nothing or
     a labelling comes back.  Users without neighbours keep their own label.
     """
-    with _bucketed(_symmetric(edges), "dst") as sym:
-        return _label_rounds(edges, sym)
+    users, links = _numbered(edges, _symmetric(edges))
+    with _bucketed(links, "dst") as sym:
+        labels = _label_rounds(users, sym)
+    names = users.select(F.col("user").alias("label"), F.col("user_id").alias("community"))
+    return users.join(labels, "user").join(names, "label").select("user_id", "community")
 
 
-def _label_rounds(edges: DataFrame, sym: DataFrame) -> DataFrame:
-    labels = _checkpoint(all_users(edges).select("user_id", F.col("user_id").alias("community")))
+def _label_rounds(users: DataFrame, sym: DataFrame) -> DataFrame:
+    rounds = _Rounds(users.sparkSession)
+    half = F.pmod(F.xxhash64("user_id"), F.lit(2)).alias("half")
+    labels, _ = rounds.save(users.select("user", half, F.col("user").alias("label")))
     if labels.isEmpty():
         return labels
     seen: set[tuple[int, int | None]] = set()
     quiet = 0
     for step in count():
-        own = labels.select("user_id", "community")
         votes = (
-            sym.join(labels.select(F.col("user_id").alias("dst"), "community"), "dst")
-            .select(F.col("src").alias("user_id"), "community")
-            .unionByName(own)
-            .groupBy("user_id", "community")
+            sym.join(labels.select(F.col("user").alias("dst"), "label"), "dst")
+            .select(F.col("src").alias("user"), "label")
+            .unionByName(labels.select("user", "label"))
+            .groupBy("user", "label")
             .agg(F.count(F.lit(1)).alias("votes"))
         )
-        winner = votes.groupBy("user_id").agg(
-            F.min_by("community", F.struct((-F.col("votes")).alias("v"), F.col("community").alias("c"))).alias("winner")
+        winner = votes.groupBy("user").agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("winner"))
+        moves = F.col("half") == step % 2
+        updated = labels.join(winner, "user").select(
+            "user",
+            "half",
+            F.when(moves, F.col("winner")).otherwise(F.col("label")).alias("label"),
+            (moves & (F.col("winner") != F.col("label"))).alias("changed"),
         )
-        moves = F.pmod(F.xxhash64("user_id"), F.lit(2)) == step % 2
-        updated = labels.join(winner, "user_id").select(
-            "user_id",
-            F.when(moves, F.col("winner")).otherwise(F.col("community")).alias("community"),
-            (moves & (F.col("winner") != F.col("community"))).alias("changed"),
-        )
-        updated, stats = _checkpoint_observed(
-            updated, changed=F.max("changed"), labelling=F.bit_xor(F.xxhash64("user_id", "community"))
+        updated, stats = rounds.save(
+            updated, changed=F.max("changed"), labelling=F.bit_xor(F.xxhash64("user", "label"))
         )
-        labels = updated.select("user_id", "community")
+        labels = updated.select("user", "half", "label")
         quiet = 0 if stats["changed"] else quiet + 1
         state = (step % 2, stats["labelling"])
         if quiet == 2 or (stats["changed"] and state in seen):

@@ -199,7 +199,7 @@ def test_components_of_a_long_path(spark):
     assert got == expected
 
 
-@pytest.mark.parametrize(("algorithm", "options"), [("k_core", {}), ("pagerank", {"damping": 0.2})])
+@pytest.mark.parametrize(("algorithm", "options"), [("k_core", {}), ("pagerank", {"damping": 0.2}), ("label_propagation", {})])
 def test_files_do_not_grow_with_rounds(spark, algorithm, options):
     # A made-up chain, of which k-core lowers two users a round.
     edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(13)], FRIENDSHIP_SCHEMA)
