@@ -10,9 +10,13 @@ while staying exact:
 
 * the few highest-degree users (at most ``hubs``, each above sqrt(2m)
   neighbours) are hubs; every other middle user has a bounded neighbourhood,
-  and pairs through them are counted by a join on the middle user;
+  and pairs through them are counted one by one;
 * each user gets a bitmask of its hub neighbours; the hub part of ``common``
   is the number of bits two masks share;
+* users go by numbers in the order of their ids, with the mask in the lowest
+  bits, so a pair of numbers is all that scoring needs;
+* every user is sent the whole friend lists of its ordinary friends and counts
+  and ranks there, so pairs are never written, neither to be shuffled nor kept;
 * a candidate reached only through hubs, sharing hub set S with u, can be
   beaten only by users that also neighbour all of S and have a smaller id.
   So it is among the first ``k + |N(u)| + 1`` members (by id) of the users
@@ -20,8 +24,8 @@ while staying exact:
   sort, and each user looks up just those prefixes for each subset of its
   own mask.
 
-All candidates are then scored exactly and the top k kept per user with the
-salted two-step ranking, so a hub's own candidate list is ranked in parallel.
+All candidates are then scored exactly and the top k kept per user.  A hub's own
+candidates are dealt into slices that are counted and ranked in parallel.
 """
 
 from __future__ import annotations
@@ -76,84 +80,89 @@ def _positions(wanted: DataFrame) -> DataFrame:
     return chunks.select("u", "subset", F.explode(F.sequence(first, last)).alias("rank"))
 
 
+# Slices that a hub's own candidates are dealt into.
+_SLICES = 64
+
+# Pairs that one task counts, so that its counts fit into memory.
+_PAIRS_PER_TASK = 1_000_000
+
+
+def _numbered_users(und: DataFrame, hub_ids: list[str], hubs: int) -> DataFrame:
+    """(id, code) of every user: its place by id, then ``hubs`` bits that mark the hubs among its friends."""
+    spark = und.sparkSession
+    both = und.select("a", "b").unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    hub_bits = spark.createDataFrame([(h, 1 << i) for i, h in enumerate(hub_ids)], "b string, bit long")
+    masks = both.join(F.broadcast(hub_bits), "b", "left").groupBy(F.col("a").alias("id")).agg(F.coalesce(F.sum("bit"), F.lit(0)).alias("mask"))
+    return global_positions(masks, ["id"]).select("id", (F.shiftleft(F.col("position").cast("long"), hubs) + F.col("mask")).alias("code"))
+
+
 def friend_recommendations(edges: DataFrame, k: int = 5, hubs: int = 6,
                            min_hub_degree: int | None = None) -> DataFrame:
     """(user_id, rank, candidate_id, common) for the k best suggestions per user."""
     spark = edges.sparkSession
     und = _checkpoint(undirected_edges(edges))
-    adj = _checkpoint(
-        und.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-            und.select(F.col("b").alias("u"), F.col("a").alias("v"))
-        )
-    )
-    degree = adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
+    degree = und.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
     if min_hub_degree is None:
         min_hub_degree = math.ceil(math.sqrt(2 * max(und.count(), 1)))
     # At most ``hubs`` rows reach the Spark driver.
     hub_ids = [
-        row["u"]
+        row["id"]
         for row in degree.where(F.col("deg") > min_hub_degree)
-        .orderBy(F.col("deg").desc(), F.col("u"))
+        .orderBy(F.col("deg").desc(), F.col("id"))
         .limit(hubs)
         .collect()
     ]
-    hub_bits = spark.createDataFrame([(h, 1 << i) for i, h in enumerate(hub_ids)], "hub string, bit long")
+    users = _checkpoint(_numbered_users(und, hub_ids, hubs))
+    hub_codes = [row["code"] for row in users.where(F.col("id").isin(hub_ids)).collect()]
+    mask = F.lit((1 << hubs) - 1)
 
-    masks = (
-        adj.join(F.broadcast(hub_bits), adj["v"] == hub_bits["hub"])
-        .groupBy("u")
-        .agg(F.sum("bit").alias("mask"))
+    coded = und.join(users.select(F.col("id").alias("a"), F.col("code").alias("u")), "a").join(
+        users.select(F.col("id").alias("b"), F.col("code").alias("v")), "b"
     )
+    adj = _checkpoint(coded.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")).select("e.u", "e.v"))
 
-    # Pairs through ordinary middle users, counted by a join on the middle.
-    ordinary = adj.join(F.broadcast(hub_bits), adj["u"] == hub_bits["hub"], "left_anti")
-    first = ordinary.select(F.col("u").alias("w"), F.col("v").alias("a"))
-    second = ordinary.select(F.col("u").alias("w"), F.col("v").alias("b"))
-    through_ordinary = (
-        first.join(second, "w")
-        .where(F.col("a") != F.col("b"))
-        .groupBy(F.col("a").alias("u"), F.col("b").alias("v"))
-        .agg(F.count(F.lit(1)).alias("ordinary_common"))
-    )
-    through_ordinary = _checkpoint(through_ordinary)
+    # Candidates through ordinary middle users: each friend gets the whole list.
+    is_hub = F.col("u").isin(hub_codes)
+    lists = adj.where(~is_hub).groupBy("u").agg(F.collect_list("v").alias("friends"))
+    received = lists.select(F.explode("friends").alias("u"), "friends")
 
     # Candidates reached only through hubs: prefixes of the member lists.
-    members = masks.select(F.col("u").alias("v"), F.explode(_subsets(F.col("mask"))).alias("subset"))
-    ranked_members = _rank_within(members, "subset", "v")
-    wanted = _positions(
-        masks.join(degree, "u")
-        .select("u", F.explode(_subsets(F.col("mask"))).alias("subset"), (F.col("deg") + k + 1).alias("upto"))
+    masks = users.select(F.col("code").alias("u"), F.col("code").bitwiseAND(mask).alias("mask")).where("mask > 0")
+    subsets = masks.select("u", F.explode(_subsets(F.col("mask"))).alias("subset"))
+    ranked_members = _rank_within(subsets.select(F.col("u").alias("v"), "subset"), "subset", "v")
+    upto = adj.groupBy("u").agg((F.count(F.lit(1)) + k + 1).alias("upto"))
+    through_hubs = _positions(subsets.join(upto, "u")).join(ranked_members, ["subset", "rank"])
+
+    def rows(found: DataFrame, shared: int, known: bool) -> DataFrame:
+        """Candidates of ``u`` with the friends they stand for, or users that it knows."""
+        return found.select("u", "slice", "friends", F.lit(shared).alias("shared"), F.lit(known).alias("known"))
+
+    def one_by_one(found: DataFrame) -> DataFrame:
+        part = F.when(is_hub, F.pmod(F.xxhash64("v"), F.lit(_SLICES))).otherwise(0).cast("int")
+        return found.select("u", part.alias("slice"), F.array("v").alias("friends"))
+
+    whole = F.lit(0).alias("slice")
+    sent = (
+        rows(received.where(~is_hub).select("u", whole, "friends"), 1, False)
+        .unionByName(rows(one_by_one(received.where(is_hub).select("u", F.explode("friends").alias("v"))), 1, False))
+        .unionByName(rows(one_by_one(through_hubs), 0, False))
+        .unionByName(rows(lists.select("u", whole, "friends"), 0, True))
+        .unionByName(rows(one_by_one(adj.where(is_hub)), 0, True))
     )
-    through_hubs = wanted.join(ranked_members, ["subset", "rank"]).select("u", "v")
-
-    candidates = (
-        through_ordinary.select("u", "v")
-        .unionByName(through_hubs)
-        .where(F.col("u") != F.col("v"))
-        .distinct()
-        .join(adj, ["u", "v"], "left_anti")
-    )
-    mask_u = masks.select("u", F.col("mask").alias("mask_u"))
-    mask_v = masks.select(F.col("u").alias("v"), F.col("mask").alias("mask_v"))
+    pairs = lists.agg(F.sum(F.size("friends").cast("long") * F.size("friends"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / _PAIRS_PER_TASK))
     scored = (
-        candidates.join(through_ordinary, ["u", "v"], "left")
-        .join(mask_u, "u", "left")
-        .join(mask_v, "v", "left")
-        .select(
-            "u",
-            "v",
-            (
-                F.coalesce("ordinary_common", F.lit(0))
-                + F.bit_count(F.coalesce("mask_u", F.lit(0)).bitwiseAND(F.coalesce("mask_v", F.lit(0))))
-            ).cast("long").alias("common"),
-        )
-    )
-    best = top_k_per_group(
-        scored, ["u"], [F.col("common").desc(), F.col("v").asc()], k, salt_col="v"
+        sent.repartition(tasks, "u", "slice")
+        .select("u", "slice", F.explode("friends").alias("v"), "shared", "known")
+        .groupBy("u", "slice", "v")
+        .agg(F.sum("shared").alias("ordinary_common"), F.max("known").alias("known"))
+        .where(~F.col("known") & (F.col("u") != F.col("v")))
+        .select("u", "slice", "v", (F.col("ordinary_common") + F.bit_count(F.col("u").bitwiseAND(F.col("v")).bitwiseAND(mask))).alias("common"))
     )
-    return best.select(
-        F.col("u").alias("user_id"),
-        F.col("rank").cast("int").alias("rank"),
-        F.col("v").alias("candidate_id"),
-        "common",
+    order = [F.col("common").desc(), F.col("v").asc()]
+    best = top_k_per_group(top_k_per_group(scored, ["u", "slice"], order, k).drop("rank"), ["u"], order, k)
+    return (
+        best.join(users.select(F.col("code").alias("u"), F.col("id").alias("user_id")), "u")
+        .join(users.select(F.col("code").alias("v"), F.col("id").alias("candidate_id")), "v")
+        .select("user_id", F.col("rank").cast("int").alias("rank"), "candidate_id", "common")
     )

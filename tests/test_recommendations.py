@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from reviewlens.operators.recommendations import friend_recommendations
+from reviewlens.session import shared_dir
 from reviewlens.sources.tables import FRIENDSHIP_SCHEMA, friendships
 
 from tests.helpers import rows_of
@@ -57,3 +59,18 @@ def test_prefix_positions_across_chunks(spark, monkeypatch):
     got = sorted(rows_of(recommendations._positions(wanted)))
     expected = sorted([("a", 1, r) for r in range(1, 8)] + [("a", 2, r) for r in range(1, 4)] + [("b", 1, 1)])
     assert got == expected
+
+
+def test_pairs_of_friends_take_no_disk(spark):
+    # Made-up graph: one user between 300 others, so 90,000 pairs.
+    pairs = [("middle", f"u{i:03}") for i in range(300)]
+    shared_dir(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    got = rows_of(friend_recommendations(spark.createDataFrame(pairs, FRIENDSHIP_SCHEMA), 5, 0))
+    assert sorted(got) == _expected(pairs)
+    assert stored() - before < 500_000
