@@ -7,16 +7,16 @@ coefficients (bounded by the feature count) live on the Spark driver.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import category_list, decoded_text, null_if_missing, text_length
 from reviewlens.operators.ranking import global_positions
-from reviewlens.session import shared_dir
+from reviewlens.operators.topics import learn_topics, topic_mixtures
+from reviewlens.session import work_dir
 
 #: Columns that listing traits are hashed into; a fixed number, however many values there are.
 PLACES = 4000
@@ -109,18 +109,21 @@ def review_text_topics(reviews: DataFrame, topics: int = 10, word_columns: int =
     word counts and no vocabulary is gathered.  A text without words belongs to
     all topics alike; a review whose body does not decode has a null mixture.
     """
-    shared_dir(reviews.sparkSession)
+    spark = reviews.sparkSession
     texts = reviews.select("review_id", decoded_text("review_text").alias("text"))
+    # No filter on the text here: it would decode every body a second time.
+    texts = texts.select("review_id", F.col("text").isNotNull().alias("readable"), F.coalesce("text", F.lit("")).alias("text"))
     tokens = RegexTokenizer(inputCol="text", outputCol="raw_tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2)
-    known = StopWordsRemover(inputCol="raw_tokens", outputCol="tokens").transform(tokens.transform(texts.where(F.col("text").isNotNull())))
+    known = StopWordsRemover(inputCol="raw_tokens", outputCol="tokens").transform(tokens.transform(texts))
     counted = HashingTF(inputCol="tokens", outputCol="features", numFeatures=word_columns).transform(known)
+    vector = F.unwrap_udt("features")
     # Written once, because every learning pass reads the word counts again.
-    vectors = counted.select("review_id", "features", (F.size("tokens") > 0).alias("has_words")).checkpoint()
-    lda = LDA(k=topics, maxIter=10, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features", topicDistributionCol="mixture")
-    even = F.array_repeat(F.lit(1.0 / topics), topics)
-    mixture = F.when(F.col("has_words"), vector_to_array("mixture")).otherwise(even)
-    mixed = lda.fit(vectors.where("has_words")).transform(vectors).select("review_id", mixture.alias("topic_mixture"))
-    unread = texts.where(F.col("text").isNull()).select("review_id", F.lit(None).cast("array<double>").alias("topic_mixture"))
+    path = work_dir(spark, "review-topics")
+    counted.select("review_id", "readable", vector["indices"].alias("words"), vector["values"].cast("array<int>").alias("counts")).write.parquet(path)
+    vectors = spark.read.parquet(path)
+    readable = vectors.where("readable")
+    mixed = topic_mixtures(readable, learn_topics(readable, topics, word_columns, passes=10, seed=seed), "review_id")
+    unread = vectors.where("not readable").select("review_id", F.lit(None).cast("array<double>").alias("topic_mixture"))
     return mixed.unionByName(unread).withColumn(
         "dominant_topic", F.array_position("topic_mixture", F.array_max("topic_mixture")).cast("int") - 1
     )
